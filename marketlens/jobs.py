@@ -255,8 +255,7 @@ def validate_dealers(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def reconcile_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     r = reporting_tables(spark, feeds_dir)
-    t = typed_tables(spark, feeds_dir)
-    return quality.reconcile_revenue(t.fact_revenue, r.agg_revenue_stream_month, r.kpi_long)
+    return quality.reconcile_revenue(r.typed.fact_revenue, r.agg_revenue_stream_month, r.kpi_long)
 
 
 def completeness(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -2,57 +2,87 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from marketlens.operators import growth, marts, typed
 from marketlens.operators.typed import TypedLayer
 
+REPORTING_TABLES = (
+    "dim_date_month", "dim_geo", "dim_make", "dim_dealer", "dim_listing", "agg_funnel_month",
+    "agg_listing_month", "agg_dealer_month", "agg_revenue_stream_month", "kpi_growth_drivers_month",
+)
+
 
-@dataclass(frozen=True)
 class ReportingLayer:
-    """The ten reporting tables (plus the KPI series they derive from), as lazy DataFrames."""
-
-    dim_date_month: DataFrame
-    dim_geo: DataFrame
-    dim_make: DataFrame
-    dim_dealer: DataFrame
-    dim_listing: DataFrame
-    agg_funnel_month: DataFrame
-    agg_listing_month: DataFrame
-    agg_dealer_month: DataFrame
-    agg_revenue_stream_month: DataFrame
-    kpi_growth_drivers_month: DataFrame
-    kpi_long: DataFrame
+    """The ten reporting tables (plus the KPI series they derive from).
+
+    Each table is planned on first use from the typed layer and kept, so reading
+    one mart never plans the others.
+    """
+
+    def __init__(self, t: TypedLayer):
+        self.typed = t
+
+    @cached_property
+    def dim_date_month(self) -> DataFrame:
+        return typed.dim_date_month(self.typed.dim_date)
+
+    @cached_property
+    def dim_geo(self) -> DataFrame:
+        return typed.dim_geo(self.typed.dim_user)
+
+    @cached_property
+    def dim_make(self) -> DataFrame:
+        return typed.dim_make(self.typed.dim_listing)
+
+    @cached_property
+    def dim_dealer(self) -> DataFrame:
+        return self.typed.dim_dealer
+
+    @cached_property
+    def dim_listing(self) -> DataFrame:
+        return self.typed.dim_listing
+
+    @cached_property
+    def agg_funnel_month(self) -> DataFrame:
+        t = self.typed
+        return marts.agg_funnel_month(
+            t.fact_search, t.fact_contact, t.fact_sale, t.dim_user, t.dim_listing, t.dim_dealer
+        )
+
+    @cached_property
+    def agg_listing_month(self) -> DataFrame:
+        t = self.typed
+        return marts.agg_listing_month(
+            t.fact_search, t.fact_contact, t.fact_sale, t.fact_revenue, t.dim_listing
+        )
+
+    @cached_property
+    def agg_dealer_month(self) -> DataFrame:
+        t = self.typed
+        return marts.agg_dealer_month(
+            t.dim_dealer, t.dim_listing, self.dim_date_month, t.fact_search, t.fact_contact,
+            t.fact_sale, t.fact_revenue,
+        )
+
+    @cached_property
+    def agg_revenue_stream_month(self) -> DataFrame:
+        return marts.agg_revenue_stream_month(self.typed.fact_revenue)
+
+    @cached_property
+    def kpi_long(self) -> DataFrame:
+        return growth.kpi_long(self.agg_funnel_month, self.agg_revenue_stream_month)
+
+    @cached_property
+    def kpi_growth_drivers_month(self) -> DataFrame:
+        return growth.kpi_growth_drivers_month(self.kpi_long)
 
     def tables(self) -> dict[str, DataFrame]:
         """The ten published tables, in build order."""
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "kpi_long"}
+        return {name: getattr(self, name) for name in REPORTING_TABLES}
 
 
 def reporting_layer(t: TypedLayer) -> ReportingLayer:
-    months = typed.dim_date_month(t.dim_date)
-    funnel = marts.agg_funnel_month(
-        t.fact_search, t.fact_contact, t.fact_sale, t.dim_user, t.dim_listing, t.dim_dealer
-    )
-    streams = marts.agg_revenue_stream_month(t.fact_revenue)
-    kpis = growth.kpi_long(funnel, streams)
-    return ReportingLayer(
-        dim_date_month=months,
-        dim_geo=typed.dim_geo(t.dim_user),
-        dim_make=typed.dim_make(t.dim_listing),
-        dim_dealer=t.dim_dealer,
-        dim_listing=t.dim_listing,
-        agg_funnel_month=funnel,
-        agg_listing_month=marts.agg_listing_month(
-            t.fact_search, t.fact_contact, t.fact_sale, t.fact_revenue, t.dim_listing
-        ),
-        agg_dealer_month=marts.agg_dealer_month(
-            t.dim_dealer, t.dim_listing, months, t.fact_search, t.fact_contact, t.fact_sale,
-            t.fact_revenue,
-        ),
-        agg_revenue_stream_month=streams,
-        kpi_growth_drivers_month=growth.kpi_growth_drivers_month(kpis),
-        kpi_long=kpis,
-    )
+    return ReportingLayer(t)

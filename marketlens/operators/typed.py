@@ -9,7 +9,6 @@ projection, so these operators never shuffle; only the calendar aggregates.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -239,32 +238,63 @@ def dim_make(listings: DataFrame) -> DataFrame:
     return distinct_filled(listings, "make")
 
 
-@dataclass(frozen=True)
+TYPED_TABLES = ("dim_date", "dim_user", "dim_dealer", "dim_listing",
+                "fact_search", "fact_contact", "fact_sale", "fact_revenue")
+
+
 class TypedLayer:
-    """The typed tables built from one load of raw feeds."""
+    """The typed tables built from one load of raw feeds.
 
-    dim_date: DataFrame
-    dim_user: DataFrame
-    dim_dealer: DataFrame
-    dim_listing: DataFrame
-    fact_search: DataFrame
-    fact_contact: DataFrame
-    fact_sale: DataFrame
-    fact_revenue: DataFrame
+    Tables are built on first use and kept, so a job pays only for the plans it
+    reads. ``TypedLayer.of(...)`` wraps tables that are already stored.
+    """
+
+    def __init__(self, raw: RawFeeds | None, as_of: dt.date | str | None, **tables: DataFrame):
+        self._raw, self._as_of = raw, as_of
+        self._tables: dict[str, DataFrame] = dict(tables)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> "TypedLayer":
+        return cls(None, None, **tables)
+
+    def _build(self, name: str) -> DataFrame:
+        raw = self._raw
+        if raw is None:
+            raise KeyError(f"typed table {name!r} was not provided")
+        if name == "dim_date":
+            return dim_date(date_bounds(raw))
+        if name == "dim_user":
+            return dim_user(raw.users)
+        if name == "dim_dealer":
+            return dim_dealer(raw.dealers)
+        if name == "dim_listing":
+            return dim_listing(raw.listings, self._as_of)
+        if name == "fact_search":
+            return fact_search(raw.searches)
+        if name == "fact_contact":
+            return fact_contact(raw.contacts)
+        if name == "fact_sale":
+            return fact_sale(raw.sales)
+        return fact_revenue(raw.revenue)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    dim_date = property(lambda self: self._get("dim_date"))
+    dim_user = property(lambda self: self._get("dim_user"))
+    dim_dealer = property(lambda self: self._get("dim_dealer"))
+    dim_listing = property(lambda self: self._get("dim_listing"))
+    fact_search = property(lambda self: self._get("fact_search"))
+    fact_contact = property(lambda self: self._get("fact_contact"))
+    fact_sale = property(lambda self: self._get("fact_sale"))
+    fact_revenue = property(lambda self: self._get("fact_revenue"))
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self._get(name) for name in TYPED_TABLES}
 
 
 def typed_layer(raw: RawFeeds, as_of: dt.date | str) -> TypedLayer:
-    """Lazily type every raw feed; nothing runs until an action."""
-    return TypedLayer(
-        dim_date=dim_date(date_bounds(raw)),
-        dim_user=dim_user(raw.users),
-        dim_dealer=dim_dealer(raw.dealers),
-        dim_listing=dim_listing(raw.listings, as_of),
-        fact_search=fact_search(raw.searches),
-        fact_contact=fact_contact(raw.contacts),
-        fact_sale=fact_sale(raw.sales),
-        fact_revenue=fact_revenue(raw.revenue),
-    )
+    """Lazily type every raw feed; nothing is planned until a table is used."""
+    return TypedLayer(raw, as_of)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,20 +20,40 @@ PARQUET_FILE_STEMS: dict[str, str] = {
 }
 
 
-@dataclass(frozen=True)
 class RawFeeds:
-    """The seven raw feeds of one load, as untyped (text-date) DataFrames."""
+    """The seven raw feeds of one load, as untyped (text-date) DataFrames.
 
-    users: DataFrame
-    dealers: DataFrame
-    listings: DataFrame
-    searches: DataFrame
-    contacts: DataFrame
-    sales: DataFrame
-    revenue: DataFrame
+    Feeds are read on first use, so a job that needs two feeds never lists or
+    analyses the other five.
+    """
+
+    def __init__(self, loaders: Mapping[str, Callable[[], DataFrame]]):
+        missing = set(FEED_NAMES) - set(loaders)
+        if missing:
+            raise ValueError(f"missing feeds: {sorted(missing)}")
+        self._loaders = dict(loaders)
+        self._frames: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(cls, **frames: DataFrame) -> "RawFeeds":
+        """Wrap already-built DataFrames, one per feed name."""
+        return cls({name: (lambda df=df: df) for name, df in frames.items()})
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    users = property(lambda self: self._get("users"))
+    dealers = property(lambda self: self._get("dealers"))
+    listings = property(lambda self: self._get("listings"))
+    searches = property(lambda self: self._get("searches"))
+    contacts = property(lambda self: self._get("contacts"))
+    sales = property(lambda self: self._get("sales"))
+    revenue = property(lambda self: self._get("revenue"))
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self._get(name) for name in FEED_NAMES}
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:
@@ -55,6 +74,7 @@ def read_feeds(
     stems = dict(PARQUET_FILE_STEMS if fmt == "parquet" else {n: n for n in FEED_NAMES})
     stems.update(file_stems or {})
     base = folder.rstrip("/")
-    return RawFeeds(
-        **{name: read_feed(spark, f"{base}/{stems[name]}.{fmt}", name, fmt) for name in FEED_NAMES}
-    )
+    return RawFeeds({
+        name: (lambda name=name: read_feed(spark, f"{base}/{stems[name]}.{fmt}", name, fmt))
+        for name in FEED_NAMES
+    })
