@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import diagnostics, marts, quality, reports, typed
 from marketlens.operators.reporting import ReportingLayer, reporting_layer
 from marketlens.operators.typed import TypedLayer, typed_layer
+from marketlens.plans import layers
+from marketlens.plans.tables import TableStore, new_run_id, working_root
+from marketlens.sources import exports
 from marketlens.sources.feeds import RawFeeds, read_feeds
 
 # Run date of the registered jobs: the last day of the month after the feeds end.
@@ -333,3 +336,22 @@ def change_contribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def sales_yoy_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return diagnostics.sales_yoy_drivers(agg_funnel_month(spark, feeds_dir))
+
+
+# Stored layers and exports ----------------------------------------------------
+# These jobs write versioned tables or files under a fresh folder of the
+# cluster's shared checkpoint location and return their status tables.
+
+def silver_build(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    store = TableStore(spark, working_root(spark, "typed"))
+    return layers.silver_build(spark, raw_feeds(spark, feeds_dir), store, new_run_id(), RUN_DATE)
+
+
+def gold_build(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    store = TableStore(spark, working_root(spark, "reporting"))
+    return layers.gold_build(spark, typed_tables(spark, feeds_dir), store, new_run_id())
+
+
+def gold_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    folder = working_root(spark, "exports")
+    return exports.gold_export(spark, reporting_tables(spark, feeds_dir).tables(), folder)

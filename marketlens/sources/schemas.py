@@ -57,3 +57,34 @@ FEED_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # The key of each feed is its first column.
 FEED_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in RAW_SCHEMAS.items()}
+
+
+# Reporting tables as exported for dashboards, in column order.
+REPORTING_DDL: dict[str, str] = {
+    "dim_date_month": "month_key string, month_start_date date, month_end_date date, year int, "
+                      "quarter int, month int",
+    "dim_geo": "geo string",
+    "dim_make": "make string",
+    "dim_dealer": "dealer_id string, dealer_tier string, dealer_geo string, is_subscribed int, "
+                  "avg_response_time_hours double, dealer_close_skill double, price_elasticity_index double",
+    "dim_listing": "listing_id string, seller_type string, dealer_id string, make string, fuel_type string, "
+                   "transmission string, vehicle_year int, vehicle_age_years int, mileage_km int, "
+                   "listed_price_eur double, base_market_price_eur double, price_position_vs_market double, "
+                   "photo_count int, description_length int, is_featured int, listing_created_date date, "
+                   "listing_delisted_date date, is_active int",
+    "agg_funnel_month": "month_key string, geo string, device string, user_type string, seller_type string, "
+                        "dealer_tier string, searches bigint, contacts bigint, sales bigint, "
+                        "search_to_contact_rate double, contact_to_sale_rate double, search_to_sale_rate double",
+    "agg_listing_month": "month_key string, listing_id string, dealer_id string, seller_type string, "
+                         "make string, vehicle_age_years int, is_featured int, photo_bucket string, "
+                         "price_position_bucket string, searches bigint, contacts bigint, sales bigint, "
+                         "revenue_eur double, revenue_per_listing_eur double, revenue_per_lead_eur double, "
+                         "search_to_contact_rate double, contact_to_sale_rate double",
+    "agg_dealer_month": "month_key string, dealer_id string, dealer_tier string, dealer_geo string, "
+                        "is_subscribed int, active_listings bigint, contacts bigint, sales bigint, "
+                        "revenue_eur double, revenue_per_listing_eur double, revenue_per_lead_eur double, "
+                        "search_to_contact_rate double, contact_to_sale_rate double",
+    "agg_revenue_stream_month": "month_key string, revenue_stream string, revenue_eur double",
+    "kpi_growth_drivers_month": "kpi_name string, month_key string, kpi_value double, mom_abs_change double, "
+                                "mom_pct_change double, yoy_abs_change double, yoy_pct_change double",
+}
