@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources import fs
+from marketlens.sources.csv_options import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from marketlens.sources.schemas import REPORTING_DDL
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def csv_export(df: DataFrame, folder: str, table_name: str, single_file: bool =
     if single_file:
         out = out.repartition(1)
     try:
-        out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(staging)
+        out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staging)
         rows = int(obs.get["rows"])
         if single_file:
             parts = [p for p in fs.list_files(spark, staging) if fs.base_name(p).startswith("part-")]
@@ -93,7 +94,7 @@ def read_export(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """Read one exported table with its declared schema."""
     return (
         spark.read.schema(REPORTING_DDL[table_name])
-        .option("header", True).option("escape", '"').option("mode", "FAILFAST")
+        .options(**CSV_READ_OPTIONS).option("mode", "FAILFAST")
         .csv(f"{folder.rstrip('/')}/{table_name}.csv")
     )
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.sources.csv_options import CSV_READ_OPTIONS
 from marketlens.sources.schemas import FEED_NAMES, RAW_SCHEMAS
 
 # Default file stem of each feed in a folder of Parquet tables.
@@ -60,7 +61,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -
     """Read one feed with its declared schema (no inference)."""
     reader = spark.read.schema(RAW_SCHEMAS[feed])
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return reader.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE").csv(path)
     return reader.format(fmt).load(path)
 
 
