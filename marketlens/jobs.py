@@ -355,3 +355,12 @@ def gold_build(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def gold_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
     folder = working_root(spark, "exports")
     return exports.gold_export(spark, reporting_tables(spark, feeds_dir).tables(), folder)
+
+
+def listing_value_concentration(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return diagnostics.listing_value_concentration(agg_listing_month(spark, feeds_dir), share=0.8)
+
+
+def response_time_effect(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = typed_tables(spark, feeds_dir)
+    return diagnostics.response_time_effect(t.fact_contact, t.fact_sale)

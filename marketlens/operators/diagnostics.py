@@ -270,3 +270,67 @@ __all__: Sequence[str] = (
     "kpi_alerts", "ranked_running_sum", "sales_yoy_drivers", "trend_diagnosis", "value_concentration",
     "volume_vs_conversion",
 )
+
+
+def listing_value_concentration(listing: DataFrame, scope: Scope = ALL, share: float = 0.8) -> DataFrame:
+    """The top listings that together make up ``share`` of searched-listing revenue.
+
+    A listing id repeated in the listing dimension repeats its cells in the mart,
+    so each (month, listing) cell is counted once; unknown listings are left out.
+    """
+    from marketlens.operators.scope import LISTING_FILTERS
+
+    scoped = apply_scope(listing, scope, LISTING_FILTERS).where(F.col("listing_id").isNotNull())
+    cells = scoped.groupBy("month_key", "listing_id").agg(F.max("revenue_eur").alias("revenue_eur"))
+    per_listing = cells.groupBy("listing_id").agg(exact_money_sum("revenue_eur").alias("revenue_eur"))
+    total = per_listing.select(F.sum("revenue_eur")).scalar()
+    ranked = ranked_running_sum(per_listing, "revenue_eur", "listing_id")
+    reached = ranked.where(F.col("cumulative") >= total * share).select(F.min("rank")).scalar()
+    return (
+        ranked.where((total > 0) & (F.col("rank") <= reached))
+        .select(
+            "rank", "listing_id", "revenue_eur",
+            F.col("cumulative").alias("cumulative_revenue_eur"),
+            (F.col("cumulative") / total).alias("cumulative_share"),
+        )
+        .orderBy("rank")
+    )
+
+
+# Response-time bands of a lead, in natural order: band label and upper bound in hours.
+RESPONSE_BANDS = (("<1h", 1.0), ("1-4h", 4.0), ("4-24h", 24.0), ("24h+", None))
+NO_RESPONSE_TIME = "unknown"
+
+
+def response_band(hours: Column) -> tuple[Column, Column]:
+    label = F.when(hours.isNull(), F.lit(NO_RESPONSE_TIME))
+    order = F.when(hours.isNull(), F.lit(len(RESPONSE_BANDS) + 1))
+    for i, (name, upper) in enumerate(RESPONSE_BANDS, start=1):
+        cond = hours < upper if upper is not None else F.lit(True)
+        label = label.when(cond, F.lit(name))
+        order = order.when(cond, F.lit(i))
+    return label, order
+
+
+def response_time_effect(fact_contact: DataFrame, fact_sale: DataFrame) -> DataFrame:
+    """Contact-to-sale conversion by the dealer's response time on each lead.
+
+    Leads are distinct contact ids (repeated rows of one contact are copies); a
+    lead is sold when at least one sale names its contact id. Sales are counted
+    per contact id before the join, so a contact id shared by many sales (such
+    as '') reaches the join once.
+    """
+    leads = fact_contact.groupBy("contact_id").agg(
+        F.max("dealer_response_time_hours").alias("hours"))
+    sold = fact_sale.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(
+        F.count(F.lit(1)).alias("sales"))
+    joined = leads.join(sold, "contact_id", "left")
+    label, order = response_band(F.col("hours"))
+    banded = joined.select(label.alias("response_band"), order.alias("band_order"),
+                           F.col("sales").isNotNull().alias("is_sold"))
+    sums = banded.groupBy("response_band", "band_order").agg(
+        F.count(F.lit(1)).alias("leads"), F.count_if("is_sold").alias("sold_leads"))
+    return sums.select(
+        "response_band", "leads", "sold_leads", safe_ratio("sold_leads", "leads").alias("contact_to_sale_rate"),
+        "band_order",
+    ).orderBy("band_order").drop("band_order")
