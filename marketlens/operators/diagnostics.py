@@ -113,6 +113,7 @@ def ranked_running_sum(df: DataFrame, value: str, tie_breaker: str, partitions:
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rank_offset"),
         F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_sum_offset"),
     )
+    # The offsets table has one row per range (bounded by the partition count).
     return local.join(F.broadcast(offsets), "_band").select(
         *df.columns,
         (F.col("_local_rank") + F.col("_rank_offset")).cast("long").alias("rank"),
@@ -124,8 +125,8 @@ def value_concentration(dealer: DataFrame, scope: Scope = ALL, share: float = 0.
     """The top dealers that together make up ``share`` of revenue in the scope."""
     per_dealer = apply_scope(dealer, scope, DEALER_FILTERS).groupBy("dealer_id").agg(
         exact_money_sum("revenue_eur").alias("revenue_eur"))
-    total = per_dealer.select(F.sum("revenue_eur")).scalar()
     ranked = ranked_running_sum(per_dealer, "revenue_eur", "dealer_id")
+    total = ranked.select(exact_money_sum("revenue_eur")).scalar()
     reached = ranked.where(F.col("cumulative") >= total * share).select(F.min("rank")).scalar()
     return (
         ranked.where((total > 0) & (F.col("rank") <= reached))
@@ -283,8 +284,8 @@ def listing_value_concentration(listing: DataFrame, scope: Scope = ALL, share: f
     scoped = apply_scope(listing, scope, LISTING_FILTERS).where(F.col("listing_id").isNotNull())
     cells = scoped.groupBy("month_key", "listing_id").agg(F.max("revenue_eur").alias("revenue_eur"))
     per_listing = cells.groupBy("listing_id").agg(exact_money_sum("revenue_eur").alias("revenue_eur"))
-    total = per_listing.select(F.sum("revenue_eur")).scalar()
     ranked = ranked_running_sum(per_listing, "revenue_eur", "listing_id")
+    total = ranked.select(exact_money_sum("revenue_eur")).scalar()
     reached = ranked.where(F.col("cumulative") >= total * share).select(F.min("rank")).scalar()
     return (
         ranked.where((total > 0) & (F.col("rank") <= reached))

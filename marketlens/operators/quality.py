@@ -170,34 +170,43 @@ def freshness(facts: Mapping[str, tuple[DataFrame, str]], as_of: dt.date, max_la
     )
 
 
-def key_uniqueness(raw: RawFeeds) -> DataFrame:
-    """Repeated first-column keys per feed, split into identical re-sends and conflicting versions.
+def key_counts(df: DataFrame, key: str, table: str) -> DataFrame:
+    """Repeated-key profile of one table (see ``key_uniqueness``).
 
-    Rows are first collapsed to distinct full rows (NULLs compare equal), then to
-    keys; a group of copies of one row costs one row per task either way.
+    Only the key is shuffled for every row. Full rows are compared only for keys
+    that occur more than once: those rows are found with a semi join and
+    collapsed to distinct versions, so copies of one row are merged map-side and
+    a key held by many rows is spread by the hash of whole rows.
     """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_key.where(F.col("n") > 1).select(key)
+    versions = (
+        df.join(repeated, df[key].eqNullSafe(repeated[key]), "left_semi")
+        .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy(key).agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
+    )
+    key_side = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.count_if(F.col("n") > 1).alias("repeated_keys"),
+    )
+    row_side = versions.agg(
+        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0).cast("long")).alias("identical_extra"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
+    )
+    return key_side.select(
+        F.lit(table).alias("table_name"), "rows", "distinct_keys", "repeated_keys",
+        (F.col("rows") - F.col("distinct_keys")).alias("extra_rows"),
+        row_side.select("identical_extra").scalar().alias("identical_extra_rows"),
+        row_side.select("conflicting_keys").scalar().alias("conflicting_keys"),
+    )
+
+
+def key_uniqueness(raw: RawFeeds) -> DataFrame:
+    """Repeated first-column keys per feed, split into identical re-sends and conflicting versions."""
     feed_tables = {"users": "users", "dealers": "dealers", "listings": "listings", "searches": "searches",
                    "contacts": "contacts", "sales": "car_sales", "revenue": "revenue"}
-    parts = []
-    for feed, table in feed_tables.items():
-        df = getattr(raw, feed)
-        key = FEED_KEYS[feed]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-        per_key = versions.groupBy(key).agg(
-            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
-        parts.append(per_key.agg(
-            F.lit(table).alias("table_name"),
-            F.coalesce(F.sum("rows"), F.lit(0).cast("long")).alias("rows"),
-            F.count(F.lit(1)).alias("distinct_keys"),
-            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-            F.coalesce(F.sum("versions"), F.lit(0).cast("long")).alias("_distinct_rows"),
-            F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
-        ).select(
-            "table_name", "rows", "distinct_keys", "repeated_keys",
-            (F.col("rows") - F.col("distinct_keys")).alias("extra_rows"),
-            (F.col("rows") - F.col("_distinct_rows")).alias("identical_extra_rows"),
-            "conflicting_keys",
-        ))
+    parts = [key_counts(getattr(raw, feed), FEED_KEYS[feed], table) for feed, table in feed_tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
