@@ -273,6 +273,18 @@ def dealer_searches_month(fact_search: DataFrame, dim_listing: DataFrame) -> Dat
     )
 
 
+def dealer_month_grid(dim_dealer: DataFrame, dim_date_month: DataFrame) -> DataFrame:
+    """Every dealer row in every calendar month, so idle dealers still get rows.
+
+    The months are generated on each dealer row from the calendar bounds (a
+    scalar subquery), which plans as a projection rather than a cross join.
+    """
+    return dim_dealer.select(
+        "dealer_id", "dealer_tier", "dealer_geo", "is_subscribed",
+        F.explode(calendar_months(dim_date_month)).alias("month_start"),
+    ).withColumn("month_key", month_key("month_start"))
+
+
 def agg_dealer_month(
     dim_dealer: DataFrame,
     dim_listing: DataFrame,
@@ -323,10 +335,7 @@ def agg_dealer_month(
             exact_money_sum("amount_eur").alias("revenue_eur"),
         )
     )
-    grid = dim_dealer.select(
-        "dealer_id", "dealer_tier", "dealer_geo", "is_subscribed",
-        F.explode(calendar_months(dim_date_month)).alias("month_start"),
-    ).withColumn("month_key", month_key("month_start"))
+    grid = dealer_month_grid(dim_dealer, dim_date_month)
     joined = grid.join(totals, ["month_key", "dealer_id"], "left")
     filled = joined.select(
         "month_key", "dealer_id", "dealer_tier", "dealer_geo", "is_subscribed",

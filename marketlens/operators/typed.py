@@ -222,6 +222,20 @@ def dim_date_month(calendar: DataFrame) -> DataFrame:
     )
 
 
+def calendar_lookup(fact: DataFrame, date_col: str, calendar: DataFrame,
+                    attributes: tuple[str, ...] = ("date_key", "month_key")) -> DataFrame:
+    """Attach calendar attributes to a fact by its parsed date (left join).
+
+    The calendar has one row per day of the date span, so it stays small; the
+    join is left to adaptive execution, which broadcasts it when measured small.
+    Keys that are pure functions of the date (``date_key``, ``month_key``) are
+    cheaper to compute directly with ``functions.date_key`` and ``month_key``.
+    """
+    days = calendar.select(F.col("date").alias(date_col), *[c for c in attributes if c != "date"])
+    existing = [c for c in attributes if c in fact.columns]
+    return fact.drop(*existing).join(days, date_col, "left")
+
+
 def distinct_filled(df: DataFrame, column: str) -> DataFrame:
     """Distinct values that are neither NULL nor blank after trimming spaces; kept as stored."""
     c = F.col(column)

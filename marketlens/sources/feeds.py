@@ -79,3 +79,19 @@ def read_feeds(
         name: (lambda name=name: read_feed(spark, f"{base}/{stems[name]}.{fmt}", name, fmt))
         for name in FEED_NAMES
     })
+
+
+def is_date_like(name: str) -> bool:
+    """Column names that hold dates or times: date, timestamp, *_date, *_dt, *_timestamp, *_ts."""
+    n = name.lower()
+    return n in ("date", "timestamp") or n.endswith(("_date", "_dt", "_timestamp", "_ts"))
+
+
+def dates_to_strings(df: DataFrame) -> DataFrame:
+    """Cast every date-like column to text, so a raw table keeps dates as the feed's text.
+
+    Only needed for feeds read with inferred types; the declared feed schemas
+    already read dates as text.
+    """
+    cols = {c: df[c].cast("string") for c in df.columns if is_date_like(c)}
+    return df.withColumns(cols) if cols else df

@@ -168,3 +168,28 @@ def test_stream_ingest_loads_each_file_once(spark, scratch):
         ingest.run_stream_ingest(spark, inbound, "searches", f"{scratch}/raw", f"{scratch}/ckpt").awaitTermination()
     raw = ingest.read_raw(spark, f"{scratch}/raw", "searches")
     assert raw.count() == 6 and raw.where(F.col("primary_viewed_listing_id") == "").count() == 6
+
+
+def test_bootstrap_creates_25_empty_tables_once(spark, scratch):
+    from marketlens.plans.bootstrap import layer_bootstrap
+
+    first = layer_bootstrap(spark, scratch).collect()
+    assert len(first) == 25 and all(r.created for r in first)
+    assert not any(r.created for r in layer_bootstrap(spark, scratch).collect())
+    funnel_cols = TableStore(spark, f"{scratch}/reporting").read("agg_funnel_month").columns
+    assert funnel_cols[:2] == ["month_key", "geo"] and "search_to_sale_rate" in funnel_cols
+
+
+def test_dates_to_strings_and_calendar_lookup(spark):
+    import datetime as dt
+
+    from marketlens.operators import typed
+    from marketlens.sources.feeds import dates_to_strings
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 2), dt.date(2024, 1, 3), 1)], "event_date date, Sale_DT date, n int")
+    assert dict(dates_to_strings(df).dtypes) == {"event_date": "string", "Sale_DT": "string", "n": "int"}
+    cal = typed.dim_date(spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 1, 31))],
+                                               "min_date date, max_date date"))
+    fact = spark.createDataFrame([(dt.date(2024, 1, 2),), (None,)], "d date")
+    rows = typed.calendar_lookup(fact, "d", cal).orderBy("date_key").collect()
+    assert [(r.date_key, r.month_key) for r in rows] == [(None, None), (20240102, "2024-01")]
