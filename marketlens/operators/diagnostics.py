@@ -145,8 +145,8 @@ def funnel_leakage(funnel: DataFrame, by: str = "geo", scope: Scope = ALL) -> Da
         raise ValueError(f"by must be one of {FUNNEL_FILTERS}")
     scoped = apply_scope(funnel, scope, FUNNEL_FILTERS)
     totals = scoped.agg(F.sum("searches").alias("s"), F.sum("contacts").alias("c"), F.sum("sales").alias("x"))
-    s2c = totals.select(safe_ratio("c", "s")).scalar()
-    c2s = totals.select(safe_ratio("x", "c")).scalar()
+    overall = totals.select(F.struct(safe_ratio("c", "s").alias("s2c"), safe_ratio("x", "c").alias("c2s"))).scalar()
+    s2c, c2s = overall.getField("s2c"), overall.getField("c2s")
     segments = scoped.where(F.col(by).isNotNull()).groupBy(F.col(by).cast("string").alias("segment")).agg(
         F.sum("searches").alias("searches"), F.sum("contacts").alias("contacts"), F.sum("sales").alias("sales"))
     leak = segments.select(
@@ -168,8 +168,8 @@ def dealer_opportunities(dealer: DataFrame, scope: Scope = ALL) -> DataFrame:
     ).withColumn("contact_to_sale_rate", safe_ratio("sales", "contacts"))
     bench = per_dealer.agg(
         F.sum("contacts").alias("c"), F.sum("sales").alias("x"), F.count(F.lit(1)).alias("n"))
-    mean_contacts = bench.select(safe_ratio("c", "n")).scalar()
-    pooled = bench.select(safe_ratio("x", "c")).scalar()
+    benchmarks = bench.select(F.struct(safe_ratio("c", "n").alias("mean"), safe_ratio("x", "c").alias("pooled"))).scalar()
+    mean_contacts, pooled = benchmarks.getField("mean"), benchmarks.getField("pooled")
     return (
         per_dealer.where((F.col("contacts") > mean_contacts) & (F.col("contact_to_sale_rate") < pooled))
         .select("dealer_id", "dealer_tier", "contacts", "sales", "contact_to_sale_rate",

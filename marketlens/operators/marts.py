@@ -220,10 +220,20 @@ def agg_revenue_stream_month(fact_revenue: DataFrame) -> DataFrame:
     )
 
 
+def calendar_span(dim_date_month: DataFrame) -> tuple[Column, Column]:
+    """First and last month start of the calendar, from one scalar subquery.
+
+    Every use plans the same subquery, so Spark evaluates it once per query.
+    """
+    span = dim_date_month.select(
+        F.struct(F.min("month_start_date").alias("first"), F.max("month_start_date").alias("last"))
+    ).scalar()
+    return span.getField("first"), span.getField("last")
+
+
 def calendar_months(dim_date_month: DataFrame) -> Column:
-    """Array of every month start of the calendar, from scalar subqueries of its bounds."""
-    first = dim_date_month.select(F.min("month_start_date")).scalar()
-    last = dim_date_month.select(F.max("month_start_date")).scalar()
+    """Array of every month start of the calendar."""
+    first, last = calendar_span(dim_date_month)
     return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
@@ -235,8 +245,7 @@ def active_listings_month(dim_listing: DataFrame, dim_date_month: DataFrame) ->
     its own months and partially aggregated in the same task, so a dealer owning
     many listings never concentrates rows in one place.
     """
-    first = dim_date_month.select(F.min("month_start_date")).scalar()
-    last = dim_date_month.select(F.max("month_start_date")).scalar()
+    first, last = calendar_span(dim_date_month)
     lo = F.greatest(F.trunc("listing_created_date", "month"), first)
     hi = F.least(F.coalesce(F.trunc("listing_delisted_date", "month"), last), last)
     lifetimes = dim_listing.where(

@@ -190,15 +190,15 @@ def key_counts(df: DataFrame, key: str, table: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
     )
-    row_side = versions.agg(
+    row_side = versions.select(F.struct(
         F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0).cast("long")).alias("identical_extra"),
         F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
-    )
+    )).scalar()
     return key_side.select(
         F.lit(table).alias("table_name"), "rows", "distinct_keys", "repeated_keys",
         (F.col("rows") - F.col("distinct_keys")).alias("extra_rows"),
-        row_side.select("identical_extra").scalar().alias("identical_extra_rows"),
-        row_side.select("conflicting_keys").scalar().alias("conflicting_keys"),
+        row_side.getField("identical_extra").alias("identical_extra_rows"),
+        row_side.getField("conflicting_keys").alias("conflicting_keys"),
     )
 
 
