@@ -30,7 +30,8 @@ def pct_change(value: Column | str, prior: Column | str) -> Column:
 def exact_money_sum(amount: Column | str) -> Column:
     """Exact, order-independent sum of EUR amounts, returned as DOUBLE.
 
-    NULL amounts are ignored; the sum is NULL only when every amount is NULL.
+    NULL amounts are ignored, and so are non-finite ones (NaN, infinity), which
+    have no exact value; the sum is NULL only when no amount is usable.
     """
-    scaled = F.round(as_column(amount) * MONEY_SCALE).cast("long")
+    scaled = F.round(as_column(amount) * MONEY_SCALE).try_cast("long")
     return F.sum(scaled) / F.lit(float(MONEY_SCALE))

@@ -99,8 +99,12 @@ def run_funnel_stream(
         searches = stage("search", "search_date", "primary_viewed_listing_id")
         contacts = stage("contact", "contact_date", "listing_id")
         sales = stage("sale", "sale_date", "listing_id")
+        # Narrow the large dimensions to this batch's keys first: the key sets are
+        # batch-sized, so the semi joins can broadcast them and no dimension is shuffled.
+        batch_users = users.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        batch_listings = listings.join(batch.select("listing_id").distinct(), "listing_id", "left_semi")
         delta = funnel_cells(_pad(searches, "searches"), _pad(contacts, "contacts"), _pad(sales, "sales"),
-                             users, listings, dealers, as_of)
+                             batch_users, batch_listings, dealers, as_of)
         fold_sums(store, CELLS, delta, marts.FUNNEL_KEYS, MEASURES, batch_id)
 
     writer = events.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)

@@ -23,7 +23,7 @@ KEYS = ("month_key", "revenue_stream")
 
 def revenue_deltas(charges: DataFrame) -> DataFrame:
     """Per (month, stream): scaled amount sum and number of non-NULL amounts."""
-    scaled = F.round(F.col("amount_eur") * MONEY_SCALE).cast("long")
+    scaled = F.round(F.col("amount_eur") * MONEY_SCALE).try_cast("long")
     return charges.select(
         month_key(parse_date("revenue_date")).alias("month_key"), "revenue_stream",
         scaled.alias("scaled"),

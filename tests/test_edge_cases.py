@@ -264,3 +264,8 @@ def test_value_concentration_matches_brute_force(spark):
         if cum >= 0.8 * total:
             break
     assert [(r.rank, r.dealer_id) for r in got] == expected
+
+
+def test_money_sum_ignores_non_finite_amounts(spark):
+    df = spark.createDataFrame([(1.25,), (float("nan"),), (None,), (float("inf"),)], "a double")
+    assert df.agg(exact_money_sum("a")).collect()[0][0] == 1.25
