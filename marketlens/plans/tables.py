@@ -11,10 +11,12 @@ rerun of the same version finds the committed attempt and skips the work.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marketlens.sources import fs
 
@@ -71,18 +73,39 @@ class TableStore:
         return self.committed_path(name, version) is not None
 
     def write(self, df: DataFrame, name: str, version: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as ``version`` of ``name`` unless that version is already committed."""
+        """Write ``df`` as ``version`` of ``name`` unless that version is already committed.
+
+        With ``partition_by`` (e.g. ``["month_key"]``) the table is stored in one folder
+        per value, so filters on it prune whole folders. Rows are range-partitioned on
+        those columns first, so each task writes a few files of one or two values
+        instead of one small file per value.
+        """
         done = self.committed_path(name, version)
         if done:
             return done
         path = f"{self._version_dir(name, version)}/attempt={uuid.uuid4().hex}"
-        writer = df.write.format(self.fmt).mode("errorifexists")
+        out = df
+        if partition_by:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = df.repartitionByRange(n, *partition_by)
+        writer = out.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        fs.write_text(self.spark, f"{path}/{MARKER}", version)
+        self._commit(path, version, df.schema)
         return path
 
+    def _commit(self, path: str, version: str, schema: T.StructType) -> None:
+        """Record the version and the table's schema (column order included) last."""
+        fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps({"version": version, "schema": schema.json()}))
+
+    def schema(self, path: str) -> T.StructType | None:
+        text = fs.read_text(self.spark, f"{path}/{MARKER}")
+        try:
+            return T.StructType.fromJson(json.loads(json.loads(text)["schema"]))
+        except (ValueError, KeyError, TypeError):
+            return None
+
     def write_checked(self, df: DataFrame, name: str, version: str, accept) -> str | None:
         """Write like ``write`` but commit only when ``accept()`` is true after the write.
 
@@ -96,14 +119,18 @@ class TableStore:
         if not accept():
             fs.delete_own(self.spark, path)
             return None
-        fs.write_text(self.spark, f"{path}/{MARKER}", version)
+        self._commit(path, version, df.schema)
         return path
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         path = self.committed_path(name, version)
         if path is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        return self.spark.read.format(self.fmt).load(path)
+        schema = self.schema(path)
+        if schema is None:
+            return self.spark.read.format(self.fmt).load(path)
+        # Partition columns come back last; restore the written order and types.
+        return self.spark.read.schema(schema).format(self.fmt).load(path).select(*schema.fieldNames())
 
     def exists(self, name: str) -> bool:
         return self.committed_path(name) is not None

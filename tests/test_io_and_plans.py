@@ -193,3 +193,45 @@ def test_dates_to_strings_and_calendar_lookup(spark):
     fact = spark.createDataFrame([(dt.date(2024, 1, 2),), (None,)], "d date")
     rows = typed.calendar_lookup(fact, "d", cal).orderBy("date_key").collect()
     assert [(r.date_key, r.month_key) for r in rows] == [(None, None), (20240102, "2024-01")]
+
+
+def _clean_inbound(spark, folder):
+    """A tiny consistent load (made up for the test) that passes every quality rule."""
+    feeds = {
+        "users": [{"user_id": "u1", "first_seen_date": "2024-01-02", "geo": "XA", "device": "mobile",
+                   "user_type": "private"}],
+        "dealers": [{"dealer_id": "d1", "dealer_tier": "small", "dealer_geo": "XA", "is_subscribed": 1}],
+        "listings": [{"listing_id": "l1", "seller_type": "dealer", "dealer_id": "d1", "make": "M",
+                      "photo_count": 8, "price_position_vs_market": 0.0, "is_featured": 0,
+                      "listing_created_date": "2024-01-01", "listing_delisted_date": ""}],
+        "searches": [{"search_id": f"s{i}", "search_date": "2024-01-10", "user_id": "u1",
+                      "primary_viewed_listing_id": "l1"} for i in (1, 2)],
+        "contacts": [{"contact_id": "c1", "contact_date": "2024-01-11", "search_id": "s1", "user_id": "u1",
+                      "listing_id": "l1", "dealer_id": "d1"}],
+        "sales": [{"sale_id": "x1", "sale_date": "2024-01-20", "contact_id": "c1", "search_id": "s1",
+                   "user_id": "u1", "listing_id": "l1", "dealer_id": "d1"}],
+        "revenue": [{"revenue_id": "r1", "revenue_date": "2024-01-11", "revenue_stream": "lead_fee",
+                     "dealer_id": "d1", "listing_id": "l1", "contact_id": "c1", "sale_id": "", "amount_eur": 4.25}],
+    }
+    for feed, rows in feeds.items():
+        exports.csv_export(frame(spark, feed, rows), folder, feed)
+
+
+def test_daily_refresh_publishes_once_and_resumes(spark, scratch):
+    import datetime as dt
+
+    from marketlens.plans.refresh import daily_refresh
+
+    inbound = f"{scratch}/in"
+    _clean_inbound(spark, inbound)
+    root = f"{scratch}/wh"
+    first = [tuple(r) for r in daily_refresh(spark, inbound, root, dt.date(2025, 1, 31), "r1").collect()]
+    assert first == [("ingest", 1, "done"), ("silver", 2, "done"), ("gold", 3, "done"),
+                     ("validate", 4, "passed"), ("export", 5, "done")]
+    again = [tuple(r) for r in daily_refresh(spark, inbound, root, dt.date(2025, 1, 31), "r1").collect()]
+    assert again == first
+    assert TableStore(spark, f"{root}/reporting").versions("agg_funnel_month") == ["r1"]
+    exported = sorted(os.listdir(f"{root}/exports/run=r1"))
+    assert len([n for n in exported if n.endswith(".csv")]) == 10
+    funnel = exports.read_export(spark, f"{root}/exports/run=r1", "agg_funnel_month").collect()
+    assert [(r.searches, r.contacts, r.sales) for r in funnel] == [(2, 1, 1)]

@@ -40,12 +40,17 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 def test_scope_filters_reach_a_stored_mart(spark, sf0001, scratch):
     store = TableStore(spark, scratch)
-    store.write(jobs.agg_funnel_month(spark, sf0001), "agg_funnel_month", "v1")
-    scoped = reports.funnel_totals(store.read("agg_funnel_month"), Scope("2023-01", "2023-06", {"geo": ["XA"]}))
+    mart = jobs.agg_funnel_month(spark, sf0001)
+    store.write(mart, "agg_funnel_month", "v1", partition_by=["month_key"])
+    stored = store.read("agg_funnel_month")
+    assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in mart.schema]
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, mart.collect()), key=str)
+    scoped = reports.funnel_totals(stored, Scope("2023-01", "2023-06", {"geo": ["XA"]}))
     text = scoped._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert re.search(r"PartitionFilters: \[[^\]]*month_key", text)
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
-    assert pushed and "month_key" in pushed[0] and "geo" in pushed[0]
+    assert pushed and "geo" in pushed[0]
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
