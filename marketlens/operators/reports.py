@@ -21,6 +21,7 @@ from marketlens.operators.scope import (
     PRICING_FILTERS,
     Scope,
     apply_scope,
+    month_filter,
 )
 
 COUNT_MEASURES = ("searches", "contacts", "sales", "active_listings")
@@ -300,8 +301,6 @@ def default_month_range(mart: DataFrame, n: int = 13) -> DataFrame:
 
 def kpi_growth_report(kpi_growth: DataFrame, start_month: str = "", end_month: str = "") -> DataFrame:
     """Growth rows in the month range, changes kept from full history."""
-    from marketlens.operators.scope import month_filter
-
     return month_filter(kpi_growth, start_month, end_month).orderBy("kpi_name", "month_key")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import archive, snapshot
 from marketlens.plans.tables import TableStore
-from marketlens.sources import csv_feeds, exports, fs
+from marketlens.sources import csv_feeds, exports
 from marketlens.streaming import funnel as funnel_stream
 from marketlens.streaming import incremental, ingest
 from tests.feeds import frame
