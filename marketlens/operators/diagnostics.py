@@ -87,26 +87,27 @@ def kpi_alerts(kpis: DataFrame, drop: float = 0.10, c2s_points: float = 0.05) ->
     )
 
 
-def ranked_running_sum(df: DataFrame, value: str, tie_breaker: str, partitions: int | None = None) -> DataFrame:
-    """Rank rows by ``value`` descending (ties by ``tie_breaker``) with a running sum.
+def distributed_rank(df: DataFrame, order: Sequence[Column], value: str | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """Rank rows in ``order`` (1, 2, ...), with a running sum of ``value`` if given.
 
-    Rows are range-partitioned on the ranking order, each range is ranked and
-    summed locally, and ranges are offset by the counts and sums of the ranges
+    Rows are range-partitioned on the ranking order, each range is ranked (and
+    summed) locally, and ranges are offset by the counts and sums of the ranges
     before them. The offsets table has one row per range, so no task ever holds
-    more than its own range.
+    more than its own range, unlike a window over the whole table.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.desc(value), F.asc(tie_breaker)]
+    summed = F.col(value) if value else F.lit(0.0)
     # Checkpointing pins the range bounds, so both uses below see the same bands.
     ranged = df.repartitionByRange(n, *order).checkpoint().withColumn("_band", F.spark_partition_id())
     w = Window.partitionBy("_band").orderBy(*order)
     local = ranged.select(
         "*",
         F.row_number().over(w).alias("_local_rank"),
-        F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local_cum"),
+        F.sum(summed).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local_cum"),
     )
-    bands = ranged.groupBy("_band").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    bands = ranged.groupBy("_band").agg(F.count(F.lit(1)).alias("_n"), F.sum(summed).alias("_s"))
     before = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bands.select(
         "_band",
@@ -121,6 +122,11 @@ def ranked_running_sum(df: DataFrame, value: str, tie_breaker: str, partitions:
     )
 
 
+def ranked_running_sum(df: DataFrame, value: str, tie_breaker: str, partitions: int | None = None) -> DataFrame:
+    """Rank rows by ``value`` descending (ties by ``tie_breaker``) with a running sum."""
+    return distributed_rank(df, [F.desc(value), F.asc(tie_breaker)], value, partitions)
+
+
 def value_concentration(dealer: DataFrame, scope: Scope = ALL, share: float = 0.8) -> DataFrame:
     """The top dealers that together make up ``share`` of revenue in the scope."""
     per_dealer = apply_scope(dealer, scope, DEALER_FILTERS).groupBy("dealer_id").agg(
@@ -154,8 +160,8 @@ def funnel_leakage(funnel: DataFrame, by: str = "geo", scope: Scope = ALL) -> Da
         (F.col("searches") * s2c - F.col("contacts")).alias("lost_contacts"),
         (F.col("contacts") * c2s - F.col("sales")).alias("lost_sales"),
     )
-    rank = F.row_number().over(Window.orderBy(F.desc("lost_sales"), F.desc("lost_contacts"), F.asc("segment")))
-    return leak.select(rank.cast("int").alias("rank"), "*").orderBy("rank")
+    ranked = distributed_rank(leak, [F.desc("lost_sales"), F.desc("lost_contacts"), F.asc("segment")])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *leak.columns).orderBy("rank")
 
 
 def dealer_opportunities(dealer: DataFrame, scope: Scope = ALL) -> DataFrame:
@@ -201,17 +207,18 @@ def volume_vs_conversion(kpis: DataFrame) -> DataFrame:
     ).orderBy("month_key")
 
 
-def _grid(df: DataFrame, row_key: str, col_key: str, measure: str) -> DataFrame:
-    """Every row_key x every col_key with the measure summed, 0 where absent.
+def _grid(df: DataFrame, month_col: str, col_key: str, measure: str) -> DataFrame:
+    """Every distinct month x every distinct ``col_key`` value, the measure summed, 0 where absent.
 
-    The column values are gathered by a scalar subquery (a category list, not data
-    rows) and exploded onto each row key, so no cross join is planned.
+    The month list (bounded by the calendar span) is gathered by a scalar subquery
+    and exploded onto each distinct value, which stays distributed, so no cross
+    join is planned and no data-sized list passes through one place.
     """
-    cells = df.groupBy(row_key, col_key).agg(F.sum(measure).alias(measure))
-    values = df.select(F.sort_array(F.collect_set(col_key))).scalar()
-    rows = df.select(row_key).distinct()
-    grid = rows.select(row_key, F.explode(values).alias(col_key))
-    return grid.join(cells, [row_key, col_key], "left").withColumn(
+    cells = df.groupBy(month_col, col_key).agg(F.sum(measure).alias(measure))
+    months = df.select(F.sort_array(F.collect_set(month_col))).scalar()
+    values = df.select(col_key).distinct()
+    grid = values.select(F.explode(months).alias(month_col), col_key)
+    return grid.join(cells, [month_col, col_key], "left").withColumn(
         measure, F.coalesce(F.col(measure), F.lit(0)))
 
 
