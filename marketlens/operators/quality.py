@@ -213,10 +213,14 @@ def key_uniqueness(raw: RawFeeds) -> DataFrame:
     return out
 
 
-def publish_gate(rule_results: Sequence[DataFrame], reconciliation: DataFrame | None = None) -> DataFrame:
+def publish_gate(rule_results: Sequence[DataFrame], reconciliation: DataFrame | None = None,
+                 warn_only: Sequence[str] = ()) -> DataFrame:
     """All rule rows plus a final 'publish' row counting rules with violations.
 
-    Publication is allowed only when the 'publish' row has 0 violations.
+    Publication is allowed only when the 'publish' row has 0 violations. Rules
+    named in ``warn_only`` are still reported but do not block (for example the
+    funnel range rules, which valid data can break because each stage counts in
+    its own month); by default every rule blocks.
     """
     rows = list(rule_results)
     if reconciliation is not None:
@@ -224,10 +228,12 @@ def publish_gate(rule_results: Sequence[DataFrame], reconciliation: DataFrame |
     out = rows[0].select(*RULE_COLUMNS)
     for r in rows[1:]:
         out = out.unionByName(r.select(*RULE_COLUMNS))
+    blocking = (F.col("violations") > 0) & ~F.col("rule").isin(*warn_only) if warn_only \
+        else F.col("violations") > 0
     verdict = out.agg(
         F.lit("publish").alias("rule"),
         F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(F.col("violations") > 0).alias("violations"),
+        F.count_if(blocking).alias("violations"),
     )
     return out.unionByName(verdict)
 

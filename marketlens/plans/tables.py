@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import re
 import uuid
 
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 
 from marketlens.sources import fs
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
 
 
@@ -134,3 +137,25 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         return self.committed_path(name) is not None
+
+
+def audited_write(store: TableStore, df: DataFrame, name: str, version: str,
+                  partition_by: list[str] | None = None) -> tuple[int, int]:
+    """Write a table version while counting the rows read, then count the stored table.
+
+    Returns (rows_read, rows_written); a mismatch is logged as a warning. The
+    count during the write is an observation on the same pass, not a second scan.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    if store.is_committed(name, version):
+        rows = store.read(name, version).count()
+        return rows, rows
+    obs = Observation(f"audit_{name}_{uuid.uuid4().hex[:8]}")
+    store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, version, partition_by)
+    read = int(obs.get["rows"])
+    written = store.read(name, version).count()
+    if read != written:
+        log.warning("table %s version %s: read %d rows but stored %d", name, version, read, written)
+    return read, written

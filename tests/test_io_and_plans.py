@@ -235,3 +235,16 @@ def test_daily_refresh_publishes_once_and_resumes(spark, scratch):
     assert len([n for n in exported if n.endswith(".csv")]) == 10
     funnel = exports.read_export(spark, f"{root}/exports/run=r1", "agg_funnel_month").collect()
     assert [(r.searches, r.contacts, r.sales) for r in funnel] == [(2, 1, 1)]
+
+
+def test_audited_write_and_warn_only_rules(spark, scratch):
+    from marketlens.operators import quality
+    from marketlens.plans.tables import audited_write
+
+    store = TableStore(spark, scratch)
+    assert audited_write(store, spark.range(7), "t", "v1") == (7, 7)
+    assert audited_write(store, spark.range(7), "t", "v1") == (7, 7)
+    rules = spark.createDataFrame([("a", 10, 0), ("b", 10, 3)], "rule string, rows_checked long, violations long")
+    strict = {r.rule: r.violations for r in quality.publish_gate([rules]).collect()}
+    lenient = {r.rule: r.violations for r in quality.publish_gate([rules], warn_only=["b"]).collect()}
+    assert strict["publish"] == 1 and lenient["publish"] == 0 and lenient["b"] == 3
