@@ -59,7 +59,8 @@ class RunLog:
         fs.write_text(self.spark, f"{self.folder}/{stage}.json", json.dumps(payload))
 
 
-def gate_rules(raw_store: TableStore, typed_store: TableStore, gold_store: TableStore) -> DataFrame:
+def gate_rules(raw_store: TableStore, typed_store: TableStore, gold_store: TableStore,
+               warn_only: tuple[str, ...] = ()) -> DataFrame:
     """Every data-quality rule over the stored tables, plus the 'publish' verdict row."""
     raw = raw_from_store(raw_store)
     t = typed_from_store(typed_store)
@@ -77,11 +78,16 @@ def gate_rules(raw_store: TableStore, typed_store: TableStore, gold_store: Table
             quality.validate_dealers(g["agg_dealer_month"]),
         ],
         quality.reconcile_revenue(t.fact_revenue, g["agg_revenue_stream_month"], kpis),
+        warn_only=warn_only,
     )
 
 
-def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.date, run_id: str) -> DataFrame:
-    """Run (or resume) the refresh ``run_id``; one status row per stage."""
+def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.date, run_id: str,
+                  warn_only: tuple[str, ...] = ()) -> DataFrame:
+    """Run (or resume) the refresh ``run_id``; one status row per stage.
+
+    Every violated rule blocks publication unless it is named in ``warn_only``.
+    """
     root = root.rstrip("/")
     raw_store, typed_store, gold_store = (TableStore(spark, f"{root}/{layer}")
                                           for layer in ("raw", "typed", "reporting"))
@@ -105,7 +111,7 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
 
     verdict = runs.status("validate")
     if verdict is None:
-        gate = gate_rules(raw_store, typed_store, gold_store)
+        gate = gate_rules(raw_store, typed_store, gold_store, warn_only)
         gate_store = TableStore(spark, f"{root}/quality")
         gate_store.write(gate, "publish_gate", run_id)
         stored = gate_store.read("publish_gate", run_id)
