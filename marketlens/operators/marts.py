@@ -109,10 +109,8 @@ def agg_funnel_month(
     ).withColumn("dealer_tier", F.coalesce("dealer_tier", F.lit(UNKNOWN_TIER)))
     cells = _sum_stages(with_listing, list(FUNNEL_KEYS))
 
-    if null_safe:
-        keys_filled = F.lit(True)
-    else:
-        keys_filled = F.lit(True)
+    keys_filled = F.lit(True)
+    if not null_safe:
         for k in FUNNEL_KEYS:
             keys_filled = keys_filled & F.col(k).isNotNull()
     contacts = F.when(keys_filled, F.col("contacts")).otherwise(F.lit(0).cast("long"))
@@ -313,25 +311,22 @@ def agg_dealer_month(
     zero = F.lit(0).cast("long")
     no_money = F.lit(None).cast("double")
 
-    def measures(df: DataFrame, **cols: Column) -> DataFrame:
+    def measures(df: DataFrame, month: Column, **cols: Column) -> DataFrame:
+        """Project one source to (month_key, dealer_id) plus every measure, 0 where absent."""
         base = {"active_listings": zero, "searches": zero, "contacts": zero,
                 "sales": zero, "amount_eur": no_money}
         base.update(cols)
-        return df.select("month_key", "dealer_id", *[c.alias(n) for n, c in base.items()])
-
-    def dated(df: DataFrame, date_col: str) -> DataFrame:
-        return df.select(month_key(date_col).alias("month_key"), "dealer_id", "amount_eur") \
-            if "amount_eur" in df.columns else \
-            df.select(month_key(date_col).alias("month_key"), "dealer_id")
+        return df.select(month.alias("month_key"), "dealer_id", *[c.alias(n) for n, c in base.items()])
 
+    one = F.lit(1).cast("long")
     active = active_listings_month(dim_listing, dim_date_month)
     searched = dealer_searches_month(fact_search, dim_listing)
     parts = (
-        measures(active, active_listings=F.col("active_listings"))
-        .unionByName(measures(searched, searches=F.col("searches")))
-        .unionByName(measures(dated(fact_contact, "contact_date"), contacts=F.lit(1).cast("long")))
-        .unionByName(measures(dated(fact_sale, "sale_date"), sales=F.lit(1).cast("long")))
-        .unionByName(measures(dated(fact_revenue, "revenue_date"), amount_eur=F.col("amount_eur")))
+        measures(active, F.col("month_key"), active_listings=F.col("active_listings"))
+        .unionByName(measures(searched, F.col("month_key"), searches=F.col("searches")))
+        .unionByName(measures(fact_contact, month_key("contact_date"), contacts=one))
+        .unionByName(measures(fact_sale, month_key("sale_date"), sales=one))
+        .unionByName(measures(fact_revenue, month_key("revenue_date"), amount_eur=F.col("amount_eur")))
     )
     totals = (
         parts.where(F.col("month_key").isNotNull() & F.col("dealer_id").isNotNull())
