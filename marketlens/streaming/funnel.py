@@ -92,6 +92,15 @@ def run_funnel_stream(
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read five times below (three stages, two key sets); keep it
+        # for the duration of this fold instead of re-reading its files.
+        batch = batch.persist()
+        try:
+            _fold(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _fold(batch: DataFrame, batch_id: int) -> None:
         def stage(name: str, date_col: str, id_col: str) -> DataFrame:
             return batch.where(F.col("stage") == name).select(
                 F.col("event_date").alias(date_col), "user_id", F.col("listing_id").alias(id_col))
