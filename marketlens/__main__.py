@@ -1,9 +1,13 @@
 """Command line: run the daily refresh or any job over a folder of feeds.
 
-    spark-submit -m marketlens refresh --inbound /landing/2025-01-31 --root /warehouse/marketlens \\
-        --as-of 2025-01-31 --run-id 20250131
-    spark-submit -m marketlens query agg_funnel_month --feeds /data/feeds --out /data/out/funnel
     python -m marketlens list
+    python -m marketlens query agg_funnel_month --feeds /data/feeds --out /data/out/funnel
+    python -m marketlens refresh --inbound /landing/2025-01-31 --root /warehouse/marketlens \\
+        --as-of 2025-01-31 --run-id 20250131
+
+On a cluster, ship the package with ``--py-files`` and submit this file:
+
+    spark-submit --py-files marketlens.zip marketlens/__main__.py refresh ...
 """
 
 from __future__ import annotations
