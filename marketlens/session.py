@@ -23,3 +23,24 @@ def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
     for key, value in RECOMMENDED_SETTINGS.items():
         builder = builder.config(key, value)
     return builder
+
+
+def sized_settings(input_bytes: int, executor_cores: int) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``executor_cores`` task slots.
+
+    The jobs pre-aggregate before they shuffle, so a shuffle carries a fraction of
+    the input; one initial shuffle partition per 512 MB of input (at least two
+    waves of tasks, at most 100,000) keeps every partition well inside a task's
+    memory, and adaptive execution then merges partitions toward 128 MB and splits
+    skewed ones. Scan splits of 256 MB keep file tasks large enough to amortise
+    their start-up on object stores.
+    """
+    partitions = max(2 * executor_cores, min(100_000, input_bytes // (512 * 1024 * 1024) + 1))
+    settings = dict(RECOMMENDED_SETTINGS)
+    settings.update({
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    })
+    return settings

@@ -84,3 +84,13 @@ def test_unanchored_funnel_conserves_events(spark, sf0001):
                                    t.dim_dealer, keep_unanchored=True, null_safe=True)
     sums = cells.agg(F.sum("searches"), F.sum("contacts"), F.sum("sales")).collect()[0]
     assert tuple(sums) == (t.fact_search.count(), t.fact_contact.count(), t.fact_sale.count())
+
+
+def test_sized_settings_scale_with_input():
+    from marketlens.session import sized_settings
+
+    small = sized_settings(10 * 1024 ** 2, 8)
+    huge = sized_settings(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert huge["spark.sql.adaptive.enabled"] == "true"
