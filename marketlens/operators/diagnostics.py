@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import exact_money_sum, month_start_of_key, safe_ratio
+from marketlens.functions import exact_money_sum, month_start_of_key, pct_change, safe_ratio
 from marketlens.operators.scope import ALL, DEALER_FILTERS, FUNNEL_FILTERS, Scope, apply_scope
 
 
@@ -74,12 +74,11 @@ def kpi_alerts(kpis: DataFrame, drop: float = 0.10, c2s_points: float = 0.05) ->
     ).select("month_key", "s.*").where(F.col("value").isNotNull())
     w = Window.partitionBy("alert").orderBy("month_key")
     with_prior = series.withColumn("prior_value", F.lag("value").over(w))
-    relative = (F.col("value") - F.col("prior_value")) / F.col("prior_value")
+    relative = pct_change("value", "prior_value")  # NULL when the prior is 0
     absolute = F.col("value") - F.col("prior_value")
     is_rate = F.col("alert") == "c2s_drop"
-    change = F.when(is_rate, absolute).when(F.col("prior_value") != 0, relative)
-    raised = F.when(is_rate, absolute < -c2s_points).otherwise(
-        (F.col("prior_value") != 0) & (relative < -drop))
+    change = F.when(is_rate, absolute).otherwise(relative)
+    raised = F.when(is_rate, absolute < -c2s_points).otherwise(relative < -drop)
     return (
         with_prior.where(F.col("prior_value").isNotNull() & F.coalesce(raised, F.lit(False)))
         .select("month_key", "alert", "value", "prior_value", change.alias("change"))

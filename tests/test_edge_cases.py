@@ -269,3 +269,14 @@ def test_value_concentration_matches_brute_force(spark):
 def test_money_sum_ignores_non_finite_amounts(spark):
     df = spark.createDataFrame([(1.25,), (float("nan"),), (None,), (float("inf"),)], "a double")
     assert df.agg(exact_money_sum("a")).collect()[0][0] == 1.25
+
+
+def test_alerts_with_zero_prior_do_not_fail(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    kpis = spark.createDataFrame(
+        [("sales", "2024-01", 0.0), ("sales", "2024-02", 5.0), ("sales", "2024-03", 1.0),
+         ("revenue_eur", "2024-01", 10.0), ("contacts", "2024-01", 0.0),
+         ("revenue_eur", "2024-02", 10.0), ("contacts", "2024-02", 4.0)],
+        "kpi_name string, month_key string, kpi_value double")
+    alerts = [(a.month_key, a.alert) for a in diagnostics.kpi_alerts(kpis).collect()]
+    assert alerts == [("2024-03", "sales_drop")]
