@@ -138,7 +138,7 @@ def value_concentration(dealer: DataFrame, scope: Scope = ALL, share: float = 0.
         .select(
             "rank", "dealer_id", "revenue_eur",
             F.col("cumulative").alias("cumulative_revenue_eur"),
-            (F.col("cumulative") / total).alias("cumulative_share"),
+            F.when(total > 0, F.col("cumulative") / total).alias("cumulative_share"),
         )
         .orderBy("rank")
     )
@@ -298,7 +298,7 @@ def listing_value_concentration(listing: DataFrame, scope: Scope = ALL, share: f
         .select(
             "rank", "listing_id", "revenue_eur",
             F.col("cumulative").alias("cumulative_revenue_eur"),
-            (F.col("cumulative") / total).alias("cumulative_share"),
+            F.when(total > 0, F.col("cumulative") / total).alias("cumulative_share"),
         )
         .orderBy("rank")
     )
