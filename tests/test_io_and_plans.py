@@ -248,3 +248,13 @@ def test_audited_write_and_warn_only_rules(spark, scratch):
     strict = {r.rule: r.violations for r in quality.publish_gate([rules]).collect()}
     lenient = {r.rule: r.violations for r in quality.publish_gate([rules], warn_only=["b"]).collect()}
     assert strict["publish"] == 1 and lenient["publish"] == 0 and lenient["b"] == 3
+
+
+def test_multi_part_export_reads_back(spark, scratch):
+    df = spark.range(1000).select(F.col("id").cast("string").alias("month_key"),
+                                  (F.col("id") * 0.25).alias("revenue_eur")).repartition(4)
+    assert exports.csv_export(df, scratch, "big", single_file=False) == 1000
+    parts = [n for n in os.listdir(f"{scratch}/big.csv") if n.startswith("part-")]
+    assert len(parts) > 1
+    back = spark.read.schema("month_key string, revenue_eur double").option("header", True).csv(f"{scratch}/big.csv")
+    assert sorted(back.collect()) == sorted(df.collect())
