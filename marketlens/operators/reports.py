@@ -12,7 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import count_label, exact_money_sum, money_label, rate_label, safe_ratio
+from marketlens.functions import (
+    PHOTO_BUCKETS,
+    PRICE_POSITION_BUCKETS,
+    count_label,
+    exact_money_sum,
+    money_label,
+    rate_label,
+    safe_ratio,
+)
 from marketlens.operators.scope import (
     ALL,
     DEALER_FILTERS,
@@ -122,19 +130,29 @@ def featured_impact(listing: DataFrame, scope: Scope = ALL) -> DataFrame:
     return metric_query(listing, ["is_featured"], LISTING_METRICS, scope, LISTING_FILTERS)
 
 
-def photo_effect(listing: DataFrame, scope: Scope = ALL) -> DataFrame:
-    """By photo bucket, ordered as text: '0-4', '10-19', '20+', '5-9'."""
-    return metric_query(
+def _in_natural_order(df: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
+    position = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(column))
+    return df.orderBy(position, column)
+
+
+def photo_effect(listing: DataFrame, scope: Scope = ALL, natural_order: bool = False) -> DataFrame:
+    """By photo bucket, ordered as text ('0-4', '10-19', '20+', '5-9') or, with
+    ``natural_order``, by photo count ('0-4', '5-9', '10-19', '20+')."""
+    out = metric_query(
         listing, ["photo_bucket"], ["searches", "contacts", "search_to_contact_rate"],
         scope, LISTING_FILTERS,
     )
+    return _in_natural_order(out, "photo_bucket", PHOTO_BUCKETS) if natural_order else out
 
 
-def price_effect(listing: DataFrame, scope: Scope = ALL) -> DataFrame:
-    return metric_query(
+def price_effect(listing: DataFrame, scope: Scope = ALL, natural_order: bool = False) -> DataFrame:
+    """By price-position bucket, ordered as text or, with ``natural_order``, from
+    below market to above market."""
+    out = metric_query(
         listing, ["price_position_bucket"], ["contacts", "sales", "contact_to_sale_rate"],
         scope, LISTING_FILTERS,
     )
+    return _in_natural_order(out, "price_position_bucket", PRICE_POSITION_BUCKETS) if natural_order else out
 
 
 def vehicle_age_effect(listing: DataFrame, scope: Scope = ALL) -> DataFrame:

@@ -22,7 +22,10 @@ def _empty_to_null(name: str) -> Column:
     return F.when(c != "", c).alias(name)
 
 
-def _as_of_literal(as_of: dt.date | str) -> Column:
+def _as_of_literal(as_of: dt.date | str | None) -> Column:
+    """The run date as a literal; today (UTC) when not given."""
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc).date()
     return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
 
 
@@ -52,7 +55,7 @@ def dim_dealer(dealers: DataFrame) -> DataFrame:
     )
 
 
-def dim_listing(listings: DataFrame, as_of: dt.date | str) -> DataFrame:
+def dim_listing(listings: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Listings with parsed lifetime dates, vehicle age and an active flag at ``as_of``.
 
     A delisted text that is NULL or '' means still listed; a malformed one parses
@@ -309,6 +312,6 @@ class TypedLayer:
         return {name: self._get(name) for name in TYPED_TABLES}
 
 
-def typed_layer(raw: RawFeeds, as_of: dt.date | str) -> TypedLayer:
+def typed_layer(raw: RawFeeds, as_of: dt.date | str | None = None) -> TypedLayer:
     """Lazily type every raw feed; nothing is planned until a table is used."""
     return TypedLayer(raw, as_of)

@@ -213,6 +213,8 @@ def test_bucket_order_is_text_order(spark):
     listing = spark.createDataFrame([("2024-01", b, 1, 0) for b in ("0-4", "5-9", "10-19", "20+")],
                                     "month_key string, photo_bucket string, searches long, contacts long")
     assert [r.photo_bucket for r in reports.photo_effect(listing).collect()] == ["0-4", "10-19", "20+", "5-9"]
+    natural = reports.photo_effect(listing, natural_order=True).collect()
+    assert [r.photo_bucket for r in natural] == ["0-4", "5-9", "10-19", "20+"]
 
 
 def test_top_dealers_ties_and_default_range(spark):
