@@ -75,7 +75,8 @@ class TableStore:
     def is_committed(self, name: str, version: str) -> bool:
         return self.committed_path(name, version) is not None
 
-    def write(self, df: DataFrame, name: str, version: str, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, name: str, version: str, partition_by: list[str] | None = None,
+              observe: tuple | None = None) -> str:
         """Write ``df`` as ``version`` of ``name`` unless that version is already committed.
 
         With ``partition_by`` (e.g. ``["month_key"]``) the table is stored in one folder
@@ -91,6 +92,11 @@ class TableStore:
         if partition_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             out = df.repartitionByRange(n, *partition_by)
+        if observe is not None:
+            # Observed after the range repartition, whose sampling job would
+            # otherwise run the observation a second time.
+            observation, *exprs = observe
+            out = out.observe(observation, *exprs)
         writer = out.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -153,7 +159,7 @@ def audited_write(store: TableStore, df: DataFrame, name: str, version: str,
         rows = store.read(name, version).count()
         return rows, rows
     obs = Observation(f"audit_{name}_{uuid.uuid4().hex[:8]}")
-    store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, version, partition_by)
+    store.write(df, name, version, partition_by, observe=(obs, F.count(F.lit(1)).alias("rows")))
     read = int(obs.get["rows"])
     written = store.read(name, version).count()
     if read != written:
