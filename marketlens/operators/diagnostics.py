@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import exact_money_sum, month_start_of_key, pct_change, safe_ratio
 from marketlens.operators.scope import ALL, DEALER_FILTERS, FUNNEL_FILTERS, Scope, apply_scope
+from marketlens.session import reliable_checkpoint
 
 
 def _kpi_value(name: str, column: str = "kpi_value") -> Column:
@@ -99,7 +100,7 @@ def distributed_rank(df: DataFrame, order: Sequence[Column], value: str | None =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     summed = F.col(value) if value else F.lit(0.0)
     # Checkpointing pins the range bounds, so both uses below see the same bands.
-    ranged = df.repartitionByRange(n, *order).checkpoint().withColumn("_band", F.spark_partition_id())
+    ranged = reliable_checkpoint(df.repartitionByRange(n, *order)).withColumn("_band", F.spark_partition_id())
     w = Window.partitionBy("_band").orderBy(*order)
     local = ranged.select(
         "*",

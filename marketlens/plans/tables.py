@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlens.session import checkpoint_base
 from marketlens.sources import fs
 
 log = logging.getLogger(__name__)
@@ -37,11 +38,7 @@ def working_root(spark: SparkSession, purpose: str) -> str:
     Uses ``spark.checkpoint.dir`` when it is set; otherwise sets it to a folder
     under the session's warehouse location first.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(base)
+    base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/marketlens/{purpose}/{new_run_id()}-{uuid.uuid4().hex[:8]}"
 
 

@@ -44,3 +44,23 @@ def sized_settings(input_bytes: int, executor_cores: int) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     })
     return settings
+
+
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and working tables.
+
+    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none
+    is one set, under the session's warehouse location (shared storage on a cluster).
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(base)
+    return base
+
+
+def reliable_checkpoint(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
