@@ -258,3 +258,31 @@ def test_multi_part_export_reads_back(spark, scratch):
     assert len(parts) > 1
     back = spark.read.schema("month_key string, revenue_eur double").option("header", True).csv(f"{scratch}/big.csv")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_revenue_stream_late_refund_updates_its_month(spark, scratch):
+    from marketlens.streaming import revenue as revenue_stream
+
+    inbound = f"{scratch}/in"
+    os.makedirs(inbound)
+    store = TableStore(spark, f"{scratch}/state")
+
+    def land(name, rows):
+        frame(spark, "revenue", rows).coalesce(1).write.parquet(f"{scratch}/stage/{name}")
+        part = [p for p in os.listdir(f"{scratch}/stage/{name}") if p.startswith("part-")][0]
+        os.rename(f"{scratch}/stage/{name}/{part}", f"{inbound}/{name}.parquet")
+
+    def run():
+        revenue_stream.run_revenue_stream(spark, inbound, store, f"{scratch}/ckpt").awaitTermination()
+
+    land("a", [{"revenue_id": "r1", "revenue_date": "2024-01-10", "revenue_stream": "lead_fee", "amount_eur": 4.25},
+               {"revenue_id": "r2", "revenue_date": "2024-02-03", "revenue_stream": "lead_fee", "amount_eur": 4.25}])
+    run()
+    # A late January charge and a refund of the first one arrive after February's.
+    land("b", [{"revenue_id": "r3", "revenue_date": "2024-01-20", "revenue_stream": "lead_fee", "amount_eur": 0.10},
+               {"revenue_id": "r4", "revenue_date": "2024-01-25", "revenue_stream": "lead_fee", "amount_eur": -4.25},
+               {"revenue_id": "r5", "revenue_date": "bad", "revenue_stream": None, "amount_eur": None}])
+    run()
+    run()
+    got = {(r.month_key, r.revenue_stream): r.revenue_eur for r in revenue_stream.current_revenue(store).collect()}
+    assert got == {("2024-01", "lead_fee"): 0.10, ("2024-02", "lead_fee"): 4.25, (None, None): None}
