@@ -286,3 +286,27 @@ def test_revenue_stream_late_refund_updates_its_month(spark, scratch):
     run()
     got = {(r.month_key, r.revenue_stream): r.revenue_eur for r in revenue_stream.current_revenue(store).collect()}
     assert got == {("2024-01", "lead_fee"): 0.10, ("2024-02", "lead_fee"): 4.25, (None, None): None}
+
+
+def test_daily_refresh_resumes_after_a_stop(spark, scratch):
+    import datetime as dt
+
+    from marketlens.plans import layers
+    from marketlens.plans.refresh import RunLog, daily_refresh
+
+    inbound = f"{scratch}/in"
+    _clean_inbound(spark, inbound)
+    root = f"{scratch}/wh"
+    as_of = dt.date(2025, 1, 31)
+    # The first attempt stopped after the typed layer was stored and recorded.
+    raw_store, typed_store = TableStore(spark, f"{root}/raw"), TableStore(spark, f"{root}/typed")
+    csv_feeds.bronze_ingest(spark, inbound, raw_store, "r7")
+    RunLog(spark, root, "r7").record("ingest", "done")
+    layers.silver_build(spark, layers.raw_from_store(raw_store), typed_store, "r7", as_of)
+    RunLog(spark, root, "r7").record("silver", "done")
+    typed_attempt = typed_store.committed_path("fact_search", "r7")
+
+    stages = [tuple(r) for r in daily_refresh(spark, inbound, root, as_of, "r7").collect()]
+    assert [s[2] for s in stages] == ["done", "done", "done", "passed", "done"]
+    assert typed_store.committed_path("fact_search", "r7") == typed_attempt
+    assert TableStore(spark, f"{root}/reporting").versions("agg_funnel_month") == ["r7"]
