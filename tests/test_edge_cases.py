@@ -282,3 +282,19 @@ def test_alerts_with_zero_prior_do_not_fail(spark):
         "kpi_name string, month_key string, kpi_value double")
     alerts = [(a.month_key, a.alert) for a in diagnostics.kpi_alerts(kpis).collect()]
     assert alerts == [("2024-03", "sales_drop")]
+
+
+def test_related_metrics_never_duplicate_measures(spark):
+    mart = spark.createDataFrame(
+        [("2024-01", "l1", 10, 2, 1, 30.0), ("2024-02", "l1", 5, 1, 0, 10.0), ("2024-01", "l2", 4, 0, 0, 0.0)],
+        "month_key string, listing_id string, searches long, contacts long, sales long, revenue_eur double")
+    # l1 appears twice in the listing dimension with different makes.
+    listings = spark.createDataFrame([("l1", "A"), ("l1", "B"), ("l2", "B")], "listing_id string, make string")
+    months = spark.createDataFrame([("2024-01", 2024), ("2024-02", 2024)], "month_key string, year int")
+    out = reports.related_metrics(
+        mart, {"month_key": (months, ["year"]), "listing_id": (listings, ["make"])}, ["year"],
+        ["searches", "contacts", "revenue_eur", "search_to_contact_rate"]).collect()
+    assert [(r.year, r.searches, r.contacts, r.revenue_eur) for r in out] == [(2024, 19, 3, 40.0)]
+    by_make = {r.make: r.searches for r in reports.related_metrics(
+        mart, {"listing_id": (listings, ["make"])}, ["make"], ["searches"]).collect()}
+    assert sum(by_make.values()) == 19
