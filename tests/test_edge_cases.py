@@ -298,3 +298,13 @@ def test_related_metrics_never_duplicate_measures(spark):
     by_make = {r.make: r.searches for r in reports.related_metrics(
         mart, {"listing_id": (listings, ["make"])}, ["make"], ["searches"]).collect()}
     assert sum(by_make.values()) == 19
+
+
+def test_metric_query_ratios_of_sums_and_rejects_missing_base(spark):
+    dealer = spark.createDataFrame(
+        [("2024-01", "d1", 10, 1, 100.0, 2), ("2024-02", "d1", 0, 0, 0.0, 2)],
+        "month_key string, dealer_id string, contacts long, sales long, revenue_eur double, active_listings long")
+    row = reports.metric_query(dealer, ["dealer_id"], ["contact_to_sale_rate", "revenue_per_listing_eur"]).collect()[0]
+    assert (row.contact_to_sale_rate, row.revenue_per_listing_eur) == (0.1, 25.0)
+    with pytest.raises(ValueError):
+        reports.metric_query(dealer, ["dealer_id"], ["search_to_contact_rate"])
