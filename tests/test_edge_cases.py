@@ -308,3 +308,15 @@ def test_metric_query_ratios_of_sums_and_rejects_missing_base(spark):
     assert (row.contact_to_sale_rate, row.revenue_per_listing_eur) == (0.1, 25.0)
     with pytest.raises(ValueError):
         reports.metric_query(dealer, ["dealer_id"], ["search_to_contact_rate"])
+
+
+def test_trend_flags_boundaries_and_nulls(spark):
+    rows = [("searches", "2024-02", 0.05), ("sales", "2024-02", -0.05), ("revenue_eur", "2024-02", 0.0),
+            ("sales", "2024-03", 0.02), ("revenue_eur", "2024-03", -0.02),
+            ("sales", "2024-04", 0.01), ("revenue_eur", "2024-04", 0.03),
+            ("searches", "2024-05", None)]
+    growth = spark.createDataFrame(rows, "kpi_name string, month_key string, mom_pct_change double")
+    got = {r.month_key: (r.conversion_issue, r.monetization_leakage, r.pricing_or_fee_change)
+           for r in diagnostics.trend_diagnosis(growth, flat=0.01).collect()}
+    assert got == {"2024-02": (True, False, False), "2024-03": (False, True, False),
+                   "2024-04": (False, False, True), "2024-05": (False, False, False)}
