@@ -320,3 +320,9 @@ def test_trend_flags_boundaries_and_nulls(spark):
            for r in diagnostics.trend_diagnosis(growth, flat=0.01).collect()}
     assert got == {"2024-02": (True, False, False), "2024-03": (False, True, False),
                    "2024-04": (False, False, True), "2024-05": (False, False, False)}
+
+
+def test_value_concentration_empty_without_positive_revenue(spark):
+    dealer = spark.createDataFrame([("2024-01", "d1", 5.0), ("2024-01", "d2", -5.0)],
+                                   "month_key string, dealer_id string, revenue_eur double")
+    assert diagnostics.value_concentration(dealer).count() == 0
