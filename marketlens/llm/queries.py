@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import decontaminate
+from marketlens.llm.language_id import identify_languages
+from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.packing import pack
+from marketlens.llm.quality_ranking import rank_quality
 from marketlens.llm.quality_rules import quality_rules
 from marketlens.llm.secret_scan import find_secrets
+from marketlens.llm.similarity_join import similar_documents
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.tokens import tokenizer_path
 
@@ -39,6 +43,11 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def remainder(id: str, divisor: int) -> Column:
+    """Checksum of an id's text, by which rows are held out."""
+    return F.crc32(F.col(id).cast("string").cast("binary")) % divisor
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Base figures, n-gram score and verdict of every document."""
     return quality_rules(table(spark, sf_dir, "documents"), trusted_ids(table(spark, sf_dir, "labels")))
@@ -74,3 +83,28 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact token count of every document, and how much of it fits the limit."""
     return count_tokens(table(spark, sf_dir, "documents"), tokenizer_path(), TOKEN_LIMIT)
+
+
+def similar_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near copies of every document."""
+    return similar_documents(table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, sf_dir, "documents")
+    found = identify_languages(docs, docs.where(remainder("doc_id", 3) != 1))
+    return found.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    labels = table(spark, sf_dir, "labels").where(remainder("doc_id", 5) != 0)
+    found = rank_quality(table(spark, sf_dir, "documents"), labels)
+    return found.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document mentions or carries."""
+    found = scan_licenses(table(spark, sf_dir, "documents"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
