@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,13 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `saved`, but as a compressed table, for large results."""
+    path = f"{shared_folder(frame.sparkSession)}/table-{uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 #: Bits of a hash filter: 512 KB, however many values it holds.
 FILTER_BITS = 22
 
@@ -92,3 +100,19 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
             last = key
     if waiting:
         yield pa.concat_tables(waiting).combine_chunks()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Join batches whose rows are sorted by `key` into tables of about `rows` rows that cut no group."""
+    waiting: list[pa.Table] = []
+    for batch in batches:
+        waiting.append(pa.Table.from_batches([batch]))
+        if sum(table.num_rows for table in waiting) >= rows:
+            table = pa.concat_tables(waiting)
+            values = table.column(key).to_numpy()
+            cut = int(np.flatnonzero(values == values[-1])[0])
+            if cut:
+                yield table.slice(0, cut)
+            waiting = [table.slice(cut)]
+    if sum(table.num_rows for table in waiting):
+        yield pa.concat_tables(waiting)

@@ -18,6 +18,7 @@ from marketlens.llm.quality_ranking import rank_quality
 from marketlens.llm.quality_rules import quality_rules
 from marketlens.llm.secret_scan import find_secrets
 from marketlens.llm.similarity_join import similar_documents
+from marketlens.llm.suffix_dedup import remove_repeats
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.tokens import tokenizer_path
 
@@ -108,3 +109,10 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences that every document mentions or carries."""
     found = scan_licenses(table(spark, sf_dir, "documents"))
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    found = remove_repeats(table(spark, sf_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
