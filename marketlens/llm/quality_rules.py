@@ -23,7 +23,9 @@ from marketlens.llm.frames import map_texts, small_or_shuffled
 from marketlens.llm.words import Words, blocks, mix, words
 
 BUCKETS = 1 << 16
-MIN_SCORE = -0.1
+MIN_SCORE = -0.15
+#: N-grams added to a bucket's trusted and expected counts, so that chance doesn't decide about rare ones.
+PRIOR = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 #: Ids of trusted documents are broadcast up to this number (8 bytes each) and shuffled beyond it.
@@ -66,11 +68,10 @@ def bucket_counts(docs: DataFrame, text: str, trusted: str) -> np.ndarray:
 
 
 def log_ratio(counts: np.ndarray) -> np.ndarray:
-    """Smoothed log(trusted / corpus) of each bucket; 0 everywhere if nothing is trusted."""
-    if not counts[1].any():
-        return np.zeros(BUCKETS)
-    raw, target = counts + 0.5
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    """log(trusted / corpus) of each bucket, drawn to 0 where little was counted; 0 everywhere if nothing is trusted."""
+    raw, target = counts
+    expected = raw * target.sum() / max(raw.sum(), 1)
+    return np.log((target + PRIOR) / (expected + PRIOR))
 
 
 def quality_rules(
@@ -87,7 +88,8 @@ def quality_rules(
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
-        for block in blocks(batch.column(1)):
+        texts = batch.column(1).field(text) if carry else batch.column(1)
+        for block in blocks(texts):
             figures = base_figures(block, words(block, fold=False))
             row, bucket = ngram_buckets(words(block))
             n = np.bincount(row, minlength=block.rows)
@@ -96,9 +98,9 @@ def quality_rules(
         n_words, chars, symbols, lines, repeats, score = (np.concatenate(x) for x in zip(*parts))
         failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n_words)
         values = [n_words, chars, symbols, lines, repeats, failed, score, ~failed & (score >= min_score)]
-        return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, values), *batch.columns[2:]], names)
+        return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, values), *batch.columns[1 : 1 + carry]], names)
 
     names = [id, *(part.split()[0] for part in _RESULT.split(", "))] + ["document"] * carry
-    read = docs.select(F.col(id), F.col(text), *([F.struct(*docs.columns).alias("document")] if carry else []))
+    read = docs.select(F.col(id), F.struct(*docs.columns).alias("document") if carry else F.col(text))
     kept = f", document {read.schema['document'].dataType.simpleString()}" if carry else ""
     return map_texts(read, judge, f"`{id}` {docs.schema[id].dataType.simpleString()}, {_RESULT}{kept}")
