@@ -3,10 +3,13 @@
 If two sets are similar enough, they share a token among the first fifth of each, whatever order all
 tokens are put in. The join uses several orders at once:
 
-1. Under the first order, in which tokens that many documents share come last, documents with a common
-   prefix token of similar size meet. They are gathered in families, each named by one of its members.
-2. Only documents of families have their full sets read. Within a family, two documents must also share
-   prefix tokens under every other order before their sets are compared.
+1. Under the first order, in which tokens that many documents share come last, documents of similar size
+   with a common prefix token meet. Where few meet, they form pairs; with prefixes longer by SHARED - 1
+   tokens, similar sets share SHARED tokens, so pairs that met less often are dropped. Where many meet,
+   they form a family named by one of them, and no pairs are made.
+2. The prefixes under the other orders are intersected: who shares no token with the rest of a family under
+   one of them leaves it. Only the sets of those that remain are read in full, and two of them are compared
+   only if they share prefix tokens under every order.
 3. A family's search walks from linked document to linked document and compares each with those not yet
    reached, so a group of copies costs few comparisons and yields one link per document, not all pairs.
    Large families are cut into blocks, and every two blocks meet in a task of their own.
@@ -25,8 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.frames import grouped, hash_filter, map_texts, passes, saved
-from marketlens.llm.words import Block, blocks, mix, windows, words
+from marketlens.llm.frames import grouped, hash_filter, map_texts, passes, saved, whole_groups
+from marketlens.llm.words import Block, blocks, mix, repeated, windows, words
 
 SHINGLE = 5
 #: Least similarity in hundredths.
@@ -35,6 +38,8 @@ SIMILAR = 80
 COMMON, COMMON_LISTED = 64, 1 << 18
 #: Orders under which prefixes are compared within a family, besides the first one.
 ORDERS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)
+#: Prefix tokens that similar sets share under the first order, and how many sets at a token form pairs.
+SHARED, PAIRED = 4, 8
 #: Members of a family that one task compares.
 BLOCK = 2000
 
@@ -53,9 +58,9 @@ def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return row[new], hashes[new]
 
 
-def prefix_length(size: np.ndarray) -> np.ndarray:
-    """Tokens of a set of which one must be shared under any order."""
-    return size - (SIMILAR * size + 99) // 100 + 1
+def prefix_length(size: np.ndarray, shared: int = 1) -> np.ndarray:
+    """First tokens of a set of which `shared` must be shared under any order, or all that similarity asks for if fewer."""
+    return np.minimum(size, size - (SIMILAR * size + 99) // 100 + shared)
 
 
 def _digests(rows: int, row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +109,7 @@ def prefix_postings(docs: DataFrame, common: np.ndarray) -> DataFrame:
             rank = np.arange(len(row)) - np.searchsorted(row, row)
             keep = np.zeros(block.rows, bool)
             keep[_first_copies(size, digest, seen)] = True
-            chosen = keep[row] & (rank < prefix_length(size)[row])
+            chosen = keep[row] & (rank < prefix_length(size, SHARED)[row])
             parts.append((hashes[order][chosen], size[row[chosen]], digest[row[chosen]]))
         token, size, digest = (np.concatenate(x) for x in zip(*parts))
         return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(size), pa.array(digest.view(np.int64))], ["token", "size", "digest"])
@@ -113,7 +118,7 @@ def prefix_postings(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def families(postings: DataFrame) -> DataFrame:
-    """Distinct sets that share a token with one of similar size: family, size, digest."""
+    """Sets that may be similar by their tokens under the first order: family, size, digest."""
     by_size = Window.partitionBy("token").orderBy("size", "digest")
     fresh = F.coalesce((F.lag("digest").over(by_size) != F.col("digest")) | (F.lag("size").over(by_size) != F.col("size")), F.lit(True))
     distinct = postings.withColumn("fresh", fresh).where("fresh")
@@ -121,27 +126,70 @@ def families(postings: DataFrame) -> DataFrame:
     near_next = F.coalesce(100 * F.col("size") >= SIMILAR * F.lead("size").over(by_size), F.lit(False))
     met = distinct.withColumn("near_last", near_last).withColumn("near_next", near_next).where("near_last or near_next")
     met = met.withColumn("run", F.sum(F.when(F.col("near_last"), 0).otherwise(1)).over(by_size))
-    named = met.withColumn("family", F.min("digest").over(Window.partitionBy("token", "run")))
-    return named.select("family", "size", "digest").distinct()
 
+    run = Window.partitionBy("token", "run")
+    own = F.struct("size", "digest")
+    later = [F.lead(own, i).over(run.orderBy("size", "digest")) for i in range(1, PAIRED)]
+    met = met.select(own.alias("one"), F.min("digest").over(run).alias("family"), F.count("*").over(run).alias("n"), F.array(*later).alias("later"))
+    partners = F.filter("later", lambda x: x.isNotNull() & (100 * F.col("one.size") >= SIMILAR * x["size"]))
+    alone = F.array(F.lit(None).cast("struct<size:long,digest:long>"))
+    met = met.withColumn("other", F.explode(F.when(F.col("n") > PAIRED, alone).otherwise(partners)))
+    family = F.when(F.col("other").isNull(), F.col("family")).otherwise(F.xxhash64("one", "other"))
+    counted = met.groupBy(family.alias("family"), "one", "other").agg(F.count("*").alias("times"))
+    enough = F.col("times") >= F.least(F.lit(SHARED), F.ceil(F.col("other.size") * SIMILAR / 100))
+    counted = counted.where(F.col("other").isNull() | enough)
+    return counted.select("family", F.explode(F.array_compact(F.array("one", "other"))).alias("set")).select("family", "set.*")
 
-def full_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Sets whose digest may be in the filter `wanted`, as sorted 64-bit tokens: size, digest, tokens."""
+
+def other_prefixes(row: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Under each other order: places of all prefix tokens, by row, and how many each row has."""
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    first = rank < prefix_length(size)[row]
+    for order in ORDERS:
+        yield np.lexsort((mix(hashes ^ np.uint64(order)), row))[first], np.where(size > 0, prefix_length(size), 0)
+
+
+def wanted_sets(docs: DataFrame, wanted: np.ndarray, whole: bool) -> DataFrame:
+    """Sets whose digest may be in the filter `wanted`: size, digest, tokens.
+
+    `tokens` is the whole set as sorted 64-bit numbers or, to save room, the prefixes under the other
+    orders, each token cut to 32 bits.
+    """
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         out, seen = [], set()
         for block in blocks(batch.column(0)):
             row, hashes = shingle_sets(block)
             size, digest = _digests(block.rows, row, hashes)
-            stops = np.append(0, np.cumsum(size))
+            if whole:
+                parts = [(hashes, np.append(0, np.cumsum(size)))]
+            else:
+                parts = [((hashes[at] >> np.uint64(32)).astype(np.uint32), np.append(0, np.cumsum(n))) for at, n in other_prefixes(row, hashes, size)]
             for i in _first_copies(np.where(passes(wanted, digest), size, 0), digest, seen):
-                out.append((int(size[i]), int(digest[i].view(np.int64)), hashes[stops[i] : stops[i + 1]].tobytes()))
+                out.append((int(size[i]), int(digest[i].view(np.int64)), b"".join(tokens[at[i] : at[i + 1]].tobytes() for tokens, at in parts)))
         size, digest, tokens = zip(*out) if out else ((), (), ())
         return pa.RecordBatch.from_arrays([pa.array(size, pa.int64()), pa.array(digest, pa.int64()), pa.array(tokens, pa.binary())], ["size", "digest", "tokens"])
 
     return map_texts(docs.select("text"), read, "size long, digest long, tokens binary").dropDuplicates(["size", "digest"])
 
 
+def sharing_all_orders(met: DataFrame) -> DataFrame:
+    """Rows of `met` that share a prefix token with another row of their group under every other order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "group", 4000):
+            group, kept = rows.column("group").to_numpy().view(np.uint64), np.ones(rows.num_rows, bool)
+            prefixes = [np.frombuffer(x.as_buffer(), np.uint32).reshape(len(ORDERS), -1) for x in rows.column("tokens")]
+            owner = np.repeat(np.arange(rows.num_rows), [x.shape[1] for x in prefixes])
+            for i in range(len(ORDERS)):
+                _, several = repeated(group[owner], np.concatenate([x[i] for x in prefixes]).astype(np.uint64))
+                kept &= np.bincount(owner[several], minlength=rows.num_rows) > 0
+            yield from rows.drop_columns("tokens").filter(pa.array(kept)).combine_chunks().to_batches()
+
+    kind = met.schema["name"].dataType.simpleString()
+    return met.repartition("group").sortWithinPartitions("group").mapInArrow(run, f"group long, size long, digest long, name {kind}")
+
+
 class Family:
     """Sets to compare: their tokens end to end as small numbers, and their prefixes under each order."""
 
@@ -151,11 +199,9 @@ class Family:
         values, self.tokens = np.unique(tokens, return_inverse=True)
         self.starts = np.append(0, np.cumsum(self.size))
         self.marked = np.zeros(len(values), np.uint8)
-        owner, rank = np.repeat(np.arange(len(sets)), self.size), np.arange(len(tokens)) - np.repeat(self.starts[:-1], self.size)
-        lengths = prefix_length(self.size)
-        self.prefix_starts = np.append(0, np.cumsum(lengths))
-        first = rank < lengths[owner]
-        self.prefixes = [self.tokens[np.lexsort((mix(tokens ^ np.uint64(order)), owner))][first] for order in ORDERS]
+        self.prefix_starts = np.append(0, np.cumsum(prefix_length(self.size)))
+        owner = np.repeat(np.arange(len(sets)), self.size)
+        self.prefixes = [self.tokens[at] for at, _ in other_prefixes(owner, tokens, self.size)]
 
     def shared(self, tokens: np.ndarray, starts: np.ndarray, own: int, others: np.ndarray) -> np.ndarray:
         """Tokens that each of `others` shares with set `own`."""
@@ -193,20 +239,20 @@ class Family:
                 left = np.setdiff1d(left, linked, assume_unique=True)
 
 
-def family_links(members: DataFrame) -> DataFrame:
-    """Links within families; members: family, name, tokens. Every two blocks of a large family meet once."""
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Groups of sets to compare: group, size, digest, name. Every two blocks of a large family meet in one group."""
     n = F.count("*").over(Window.partitionBy("family"))
-    cut = members.select("family", "size", "digest", "name").withColumn("blocks", F.ceil(n / BLOCK)).withColumn("own", F.expr("pmod(digest, blocks)"))
+    cut = members.withColumn("blocks", F.ceil(n / BLOCK)).withColumn("own", F.expr("pmod(digest, blocks)"))
     cut = cut.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    return cut.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "size", "digest", "name")
+    return cut.select(F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "size", "digest", "name")
 
 
 def compared(met: DataFrame) -> DataFrame:
-    """Links (u, v) between the names of similar sets among rows of equal family, low and high."""
+    """Links (u, v) between the names of similar sets of one group."""
     kind = met.schema["name"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in grouped(batches, ["family", "low", "high"]):
+        for rows in grouped(batches, ["group"]):
             if rows.num_rows > 1:
                 name = rows.column("name")
                 pairs = list(Family([np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("tokens")]).links())
@@ -214,8 +260,7 @@ def compared(met: DataFrame) -> DataFrame:
                     u, v = (name.take(pa.array(x)) for x in zip(*pairs))
                     yield from pa.Table.from_arrays([u, v], ["u", "v"]).combine_chunks().to_batches()
 
-    keys = ["family", "low", "high"]
-    return met.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, f"u {kind}, v {kind}")
+    return met.repartition("group").sortWithinPartitions("group").mapInArrow(run, f"u {kind}, v {kind}")
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,8 +271,11 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     listed = common.orderBy(F.desc("n"), "token").limit(COMMON_LISTED).select("token").toArrow().column(0).to_numpy()
     met = saved(families(prefix_postings(read, np.sort(listed.astype(np.int64).view(np.uint64)))))
     classes = known.where("size > 0").groupBy("size", "digest").agg(F.min("id").alias("name"))
-    sets = full_sets(read, hash_filter(met.select("digest")))
-    links = compared(family_links(met.join(classes.where("name is not null"), ["size", "digest"])).join(sets, ["size", "digest"]))
+    groups = in_blocks(met.join(classes.where("name is not null"), ["size", "digest"]))
+    prefixes = wanted_sets(read, hash_filter(met.select("digest")), whole=False)
+    left = saved(sharing_all_orders(groups.join(prefixes, ["size", "digest"]).select("group", "size", "digest", "name", "tokens")))
+    sets = wanted_sets(read, hash_filter(left.select("digest")), whole=True)
+    links = compared(left.join(sets, ["size", "digest"]))
     groups = components(links).withColumnsRenamed({"node": "name"})
     classes = classes.join(groups, "name", "left").select("size", "digest", F.coalesce("component", "name").alias("component"))
     found = known.drop("common").join(classes, ["size", "digest"], "left")
