@@ -96,7 +96,7 @@ def aligned_items(index: DataFrame, rare: DataFrame) -> tuple[DataFrame, DataFra
     single = index.select("id", F.explode(F.arrays_zip("words", "positions")).alias("p")).select("id", F.col("p.words").alias("word"), F.col("p.positions").alias("position"))
     placed = single.join(rare, "word").withColumn("start", F.col("position") - F.col("offset"))
     starts = placed.groupBy("id", "item", "start").agg(
-        F.count_distinct("offset").alias("agreeing"), F.first("needed").alias("needed"), F.min("offset").alias("low"), F.max("offset").alias("high")
+        F.count_distinct("offset").alias("agreeing"), F.min("needed").alias("needed"), F.min("offset").alias("low"), F.max("offset").alias("high")
     )
     previous = Window.partitionBy("id", "item").orderBy("start")
     close = F.col("start") - F.lag("start").over(previous) <= SLACK
@@ -133,7 +133,8 @@ def phrase_hits(docs: DataFrame, id: str, text: str, candidates: DataFrame, item
             [batch.column(0), batch.column(3), pa.array(n_hit, pa.int64()), pa.array(hit_items, pa.list_(pa.string()))], ["id", "text_hash", "n_hit", "items"]
         )
 
-    found = candidates.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "start", "words")).alias("candidates"))
+    same = items.withColumnRenamed("item", "own")
+    found = candidates.join(same, F.col("item").eqNullSafe(F.col("own"))).groupBy("id").agg(F.collect_list(F.struct("item", "start", "words")).alias("candidates"))
     ids = small_or_shuffled(candidates.select("id").distinct(), BROADCAST_ROWS)
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi").distinct()
     read = texts.join(found, "id").select("id", "text", "candidates", F.xxhash64("text").alias("text_hash"))
