@@ -27,6 +27,11 @@ def pct_change(value: Column | str, prior: Column | str) -> Column:
     return F.when(p != 0, (v - p) / p)
 
 
+def money_units(amount: Column | str) -> Column:
+    """An EUR amount in whole units of 1/10000 EUR, for exact sums and comparisons."""
+    return F.round(as_column(amount) * MONEY_SCALE).try_cast("decimal(28,0)")
+
+
 def exact_money_sum(amount: Column | str) -> Column:
     """Exact, order-independent sum of EUR amounts, returned as DOUBLE.
 

@@ -9,11 +9,13 @@ Value concentration ranks dealers with a distributed running sum.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import exact_money_sum, month_start_of_key, pct_change, safe_ratio
+from marketlens.functions.metrics import MONEY_SCALE, money_units
 from marketlens.operators.scope import ALL, DEALER_FILTERS, FUNNEL_FILTERS, Scope, apply_scope
 from marketlens.session import reliable_checkpoint
 
@@ -112,7 +114,7 @@ def distributed_rank(df: DataFrame, order: Sequence[Column], value: str | None =
     offsets = bands.select(
         "_band",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rank_offset"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_sum_offset"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_sum_offset"),
     )
     # The offsets table has one row per range (bounded by the partition count).
     return local.join(F.broadcast(offsets), "_band").select(
@@ -127,24 +129,33 @@ def ranked_running_sum(df: DataFrame, value: str, tie_breaker: str, partitions:
     return distributed_rank(df, [F.desc(value), F.asc(tie_breaker)], value, partitions)
 
 
-def value_concentration(dealer: DataFrame, scope: Scope = ALL, share: float = 0.8) -> DataFrame:
-    """The top dealers that together make up ``share`` of revenue in the scope."""
-    per_dealer = apply_scope(dealer, scope, DEALER_FILTERS).groupBy("dealer_id").agg(
-        exact_money_sum("revenue_eur").alias("revenue_eur"))
-    ranked = ranked_running_sum(per_dealer, "revenue_eur", "dealer_id")
-    total = ranked.select(exact_money_sum("revenue_eur")).scalar()
-    reached = ranked.where(F.col("cumulative") >= total * share).select(F.min("rank")).scalar()
+def _top_share(revenue: DataFrame, key: str, share: float) -> DataFrame:
+    """The largest rows up to the first that brings the running revenue to ``share`` of all.
+
+    Sums and the comparison are exact, in whole money units, so a row on the boundary is never missed.
+    """
+    ranked = distributed_rank(revenue.withColumn("_units", money_units("revenue_eur")),
+                              [F.desc("revenue_eur"), F.asc(key)], "_units")
+    total = ranked.select(F.sum("_units")).scalar()
+    reached = ranked.where(F.col("cumulative") >= total * F.lit(Decimal(str(share)))).select(F.min("rank")).scalar()
     return (
         ranked.where((total > 0) & (F.col("rank") <= reached))
         .select(
-            "rank", "dealer_id", "revenue_eur",
-            F.col("cumulative").alias("cumulative_revenue_eur"),
-            F.when(total > 0, F.col("cumulative") / total).alias("cumulative_share"),
+            "rank", key, "revenue_eur",
+            (F.col("cumulative").cast("double") / MONEY_SCALE).alias("cumulative_revenue_eur"),
+            (F.col("cumulative").cast("double") / total.cast("double")).alias("cumulative_share"),
         )
         .orderBy("rank")
     )
 
 
+def value_concentration(dealer: DataFrame, scope: Scope = ALL, share: float = 0.8) -> DataFrame:
+    """The top dealers that together make up ``share`` of revenue in the scope."""
+    per_dealer = apply_scope(dealer, scope, DEALER_FILTERS).groupBy("dealer_id").agg(
+        exact_money_sum("revenue_eur").alias("revenue_eur"))
+    return _top_share(per_dealer, "dealer_id", share)
+
+
 def funnel_leakage(funnel: DataFrame, by: str = "geo", scope: Scope = ALL) -> DataFrame:
     """Segments ranked by contacts and sales lost against the overall rates of the scope."""
     if by not in FUNNEL_FILTERS:
@@ -230,12 +241,15 @@ def change_contribution(streams: DataFrame) -> DataFrame:
     by_stream = Window.partitionBy("revenue_stream").orderBy("month_key")
     with_prior = grid.withColumn("prior_revenue_eur", F.lag("revenue_eur").over(by_stream)).where(
         F.col("prior_revenue_eur").isNotNull())
-    change = F.col("revenue_eur") - F.col("prior_revenue_eur")
-    with_change = with_prior.withColumn("change", change).withColumn(
-        "total_change", F.sum("change").over(Window.partitionBy("month_key")))
+    # Whole money units, so that changes which cancel out add up to exactly 0.
+    change = (money_units("revenue_eur") - money_units("prior_revenue_eur")).cast("decimal(38,0)")
+    with_change = with_prior.withColumn("_change", change).withColumn(
+        "_total", F.sum("_change").over(Window.partitionBy("month_key")))
+    change, total = F.col("_change").cast("double"), F.col("_total").cast("double")
     return with_change.select(
-        "month_key", "revenue_stream", "revenue_eur", "prior_revenue_eur", "change", "total_change",
-        F.when(F.col("total_change") != 0, F.col("change") / F.col("total_change")).alias("share_of_change"),
+        "month_key", "revenue_stream", "revenue_eur", "prior_revenue_eur",
+        (change / MONEY_SCALE).alias("change"), (total / MONEY_SCALE).alias("total_change"),
+        F.when(total != 0, change / total).alias("share_of_change"),
     ).orderBy("month_key", "revenue_stream")
 
 
@@ -257,24 +271,8 @@ def sales_yoy_drivers(funnel: DataFrame) -> DataFrame:
     ).orderBy("month_key", "geo")
 
 
-def change_contribution_by(mart: DataFrame, by: str, measure: str, months_back: int = 1) -> DataFrame:
-    """Generic share-of-change: each ``by`` value's share of the change in ``measure``
-    against ``months_back`` calendar months earlier (1 = MoM, 12 = YoY)."""
-    clean = mart.where(F.col("month_key").isNotNull() & F.col(by).isNotNull())
-    grid = _grid(clean, "month_key", by, measure)
-    prior = grid.select(
-        F.date_format(F.add_months(month_start_of_key("month_key"), months_back), "yyyy-MM").alias("month_key"),
-        by, F.col(measure).alias("prior"),
-    )
-    joined = grid.join(prior, ["month_key", by]).withColumn("change", F.col(measure) - F.col("prior"))
-    total = F.sum("change").over(Window.partitionBy("month_key"))
-    return joined.withColumn("total_change", total).withColumn(
-        "share_of_change", F.when(F.col("total_change") != 0, F.col("change") / F.col("total_change"))
-    ).orderBy("month_key", by)
-
-
 __all__: Sequence[str] = (
-    "change_contribution", "change_contribution_by", "dealer_opportunities", "funnel_leakage",
+    "change_contribution", "dealer_opportunities", "funnel_leakage",
     "kpi_alerts", "ranked_running_sum", "sales_yoy_drivers", "trend_diagnosis", "value_concentration",
     "volume_vs_conversion",
 )
@@ -291,18 +289,7 @@ def listing_value_concentration(listing: DataFrame, scope: Scope = ALL, share: f
     scoped = apply_scope(listing, scope, LISTING_FILTERS).where(F.col("listing_id").isNotNull())
     cells = scoped.groupBy("month_key", "listing_id").agg(F.max("revenue_eur").alias("revenue_eur"))
     per_listing = cells.groupBy("listing_id").agg(exact_money_sum("revenue_eur").alias("revenue_eur"))
-    ranked = ranked_running_sum(per_listing, "revenue_eur", "listing_id")
-    total = ranked.select(exact_money_sum("revenue_eur")).scalar()
-    reached = ranked.where(F.col("cumulative") >= total * share).select(F.min("rank")).scalar()
-    return (
-        ranked.where((total > 0) & (F.col("rank") <= reached))
-        .select(
-            "rank", "listing_id", "revenue_eur",
-            F.col("cumulative").alias("cumulative_revenue_eur"),
-            F.when(total > 0, F.col("cumulative") / total).alias("cumulative_share"),
-        )
-        .orderBy("rank")
-    )
+    return _top_share(per_listing, "listing_id", share)
 
 
 # Response-time bands of a lead, in natural order: band label and upper bound in hours.

@@ -42,7 +42,7 @@ def rule_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def _orphans(rule: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child`` whose ``key`` matches no ``parent`` row (NULL keys included).
+    """Rows of ``child`` whose ``key`` matches no ``parent`` row (NULL and '' keys included).
 
     Child and parent keys are tagged, unioned and aggregated once per key, which
     replaces an anti join and never multiplies on repeated parent keys.
@@ -55,7 +55,7 @@ def _orphans(rule: str, child: DataFrame, parent: DataFrame, key: str) -> DataFr
         F.lit(rule).alias("rule"),
         F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("rows_checked"),
         F.coalesce(
-            F.sum(F.when((F.col("found") == 0) | F.col(key).isNull(), F.col("n"))), F.lit(0).cast("long")
+            F.sum(F.when((F.col("found") == 0) | F.col(key).isNull() | (F.col(key) == ""), F.col("n"))), F.lit(0).cast("long")
         ).alias("violations"),
     )
 

@@ -30,12 +30,12 @@ def sized_settings(input_bytes: int, executor_cores: int) -> dict[str, str]:
 
     The jobs pre-aggregate before they shuffle, so a shuffle carries a fraction of
     the input; one initial shuffle partition per 512 MB of input (at least two
-    waves of tasks, at most 100,000) keeps every partition well inside a task's
+    waves of tasks) keeps every partition well inside a task's
     memory, and adaptive execution then merges partitions toward 128 MB and splits
     skewed ones. Scan splits of 256 MB keep file tasks large enough to amortise
     their start-up on object stores.
     """
-    partitions = max(2 * executor_cores, min(100_000, input_bytes // (512 * 1024 * 1024) + 1))
+    partitions = max(2 * executor_cores, input_bytes // (512 * 1024 * 1024) + 1)
     settings = dict(RECOMMENDED_SETTINGS)
     settings.update({
         "spark.sql.shuffle.partitions": str(partitions),
@@ -49,12 +49,14 @@ def sized_settings(input_bytes: int, executor_cores: int) -> dict[str, str]:
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    is one set, under the session's warehouse location (shared storage on a cluster).
+    It is the cluster's ``spark.checkpoint.dir``. Only a session whose executors run on
+    the driver's machine may leave it unset; the warehouse location then serves.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(base)
     return base
