@@ -32,8 +32,8 @@ class PrefixCounter(Encoder):
         self.ranks, self.merge, self.apart = byte_ranks(path), merge_piece(path), {}
         self.longest = max(map(len, self.ranks))
 
-    def learn(self, piece: bytes) -> np.ndarray:
-        """Tokens of piece[:1], piece[:2], ... piece."""
+    def learn(self, piece: bytes) -> bytes | list[int]:
+        """Tokens of piece[:1], piece[:2], ... piece, as bytes if they are small enough."""
         ranks, apart, n = self.ranks, self.apart, len(piece)
         counts, last = [0] * (n + 1), [b""] * (n + 1)
         for stop in range(1, n + 1):
@@ -51,11 +51,11 @@ class PrefixCounter(Encoder):
                 break
         if piece in _LONG_CONTRACTIONS:
             counts[2] = 2
-        return np.array(counts[1:], np.int32)
+        return bytes(counts[1:]) if max(counts) < 256 else counts[1:]
 
     def count(self, block: Block, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of each row, and bytes of its longest prefix of at most `limit` tokens that doesn't end in white space."""
-        if len(self.apart) > 2_000_000:
+        if len(self.apart) > 500_000:
             self.apart = {}
         cut = split(block)
         found, place = self.distinct(block.data, cut.start, cut.end, span_hashes(prefix_hashes(block.data, fold=False), cut.start, cut.end))
@@ -76,7 +76,7 @@ class PrefixCounter(Encoder):
     def fitting(block: Block, found: list, place: np.ndarray, starts: np.ndarray, before: np.ndarray, piece: int, first: int, limit: int) -> int:
         """End of the longest fitting prefix that ends in `piece` or, if none does, before it."""
         while piece >= first:
-            counts = found[place[piece]] + (before[piece] - before[first])
+            counts = np.array(list(found[place[piece]])) + (before[piece] - before[first])
             for length in np.flatnonzero(counts <= limit)[::-1] + 1:
                 end = starts[piece] + length
                 ends_character = end == len(block.data) or (block.data[end] & 0xC0) != 0x80

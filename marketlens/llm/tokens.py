@@ -27,7 +27,7 @@ _KIND[0x21:0x7F], _KIND[0x80:0xC0], _KIND[0xE2] = _OTHER, _REST, _OTHER
 _KIND[0x30:0x3A], _KIND[[0x09, 0x0A, 0x0D, 0x20]] = _DIGIT, _SPACE
 _KIND[0x41:0x5B] = _KIND[0x61:0x7B] = _KIND[0xC3:0xC9] = _LETTER
 #: Distinct pieces remembered by each Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
