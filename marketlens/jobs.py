@@ -364,3 +364,8 @@ def listing_value_concentration(spark: SparkSession, feeds_dir: str) -> DataFram
 def response_time_effect(spark: SparkSession, feeds_dir: str) -> DataFrame:
     t = typed_tables(spark, feeds_dir)
     return diagnostics.response_time_effect(t.fact_contact, t.fact_sale)
+
+
+def lead_channel_effect(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = typed_tables(spark, feeds_dir)
+    return diagnostics.lead_channel_effect(t.fact_contact, t.fact_sale)

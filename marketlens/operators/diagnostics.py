@@ -329,3 +329,22 @@ def response_time_effect(fact_contact: DataFrame, fact_sale: DataFrame) -> DataF
         "response_band", "leads", "sold_leads", safe_ratio("sold_leads", "leads").alias("contact_to_sale_rate"),
         "band_order",
     ).orderBy("band_order").drop("band_order")
+
+
+LEAD_CHANNELS = ("phone", "email", "chat", "form", "callback")
+
+
+def lead_channel_effect(contacts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Contact-to-sale conversion by the channel through which a lead came.
+
+    Repeated rows of a contact count once, leads without a channel not at all, and any text
+    that names no channel, such as a tracking string, as 'other'. Sales are counted per
+    contact id before the join, so an id that many sales share reaches it once.
+    """
+    leads = contacts.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(F.max("lead_channel").alias("channel"))
+    leads = leads.where(F.col("channel").isNotNull()).withColumn(
+        "channel", F.when(F.col("channel").isin(*LEAD_CHANNELS), F.col("channel")).otherwise("other"))
+    sold = sales.where(F.col("contact_id") != "").groupBy("contact_id").agg(F.count(F.lit(1)).alias("n"))
+    sums = leads.join(sold, "contact_id", "left").groupBy("channel").agg(
+        F.count(F.lit(1)).alias("contacts"), F.coalesce(F.sum("n"), F.lit(0)).alias("sales"))
+    return sums.withColumn("contact_to_sale_rate", safe_ratio("sales", "contacts")).orderBy("channel")

@@ -44,3 +44,12 @@ def test_malformed_file_under_a_path_with_a_space_is_quarantined(spark, tmp_path
     path.write_text("dealer_id,dealer_tier,dealer_geo,is_subscribed,avg_response_time_hours,dealer_close_skill,price_elasticity_index\nd1,mid,XA,not a number,1,0.5,-1\n")
     got = csv_feeds.feed_quarantine(spark, {"dealers": [str(path)]}).first()
     assert (got.data_rows, got.malformed_rows, got.quarantined) == (1, 1, True)
+
+
+def test_lead_channels(spark):
+    contacts = spark.createDataFrame(
+        [("c1", "phone"), ("c1", "phone"), ("c2", "phone"), ("c3", "utm_source=x"), ("c4", None), ("", "chat")],
+        "contact_id string, lead_channel string")
+    sales = spark.createDataFrame([("c1",), ("c1",), ("c4",), ("",), (None,), ("c9",)], "contact_id string")
+    got = [tuple(r) for r in diagnostics.lead_channel_effect(contacts, sales).collect()]
+    assert got == [("chat", 1, 0, 0.0), ("other", 1, 0, 0.0), ("phone", 2, 2, 1.0)]
