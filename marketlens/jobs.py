@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import diagnostics, marts, quality, reports, typed
+from marketlens.operators import diagnostics, growth, marts, quality, reports, typed
 from marketlens.operators.reporting import ReportingLayer, reporting_layer
 from marketlens.operators.typed import TypedLayer, typed_layer
 from marketlens.plans import layers
@@ -258,7 +258,8 @@ def validate_dealers(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def reconcile_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     r = reporting_tables(spark, feeds_dir)
-    return quality.reconcile_revenue(r.typed.fact_revenue, r.agg_revenue_stream_month, r.kpi_long)
+    return quality.reconcile_revenue(r.typed.fact_revenue, r.agg_revenue_stream_month,
+                                     growth.revenue_kpi(r.agg_revenue_stream_month))
 
 
 def completeness(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -294,7 +295,8 @@ def quality_rules(raw: RawFeeds, r: ReportingLayer, t: TypedLayer) -> DataFrame:
             quality.validate_listings(r.agg_listing_month),
             quality.validate_dealers(r.agg_dealer_month),
         ],
-        quality.reconcile_revenue(t.fact_revenue, r.agg_revenue_stream_month, r.kpi_long),
+        quality.reconcile_revenue(t.fact_revenue, r.agg_revenue_stream_month,
+                                  growth.revenue_kpi(r.agg_revenue_stream_month)),
     )
 
 

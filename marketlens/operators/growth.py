@@ -46,6 +46,13 @@ def revenue_month_totals(streams: DataFrame) -> DataFrame:
     )
 
 
+def revenue_kpi(streams: DataFrame) -> DataFrame:
+    """The revenue series of ``kpi_long``, which needs no funnel."""
+    return revenue_month_totals(streams).select(
+        F.lit(REVENUE_KPI).alias("kpi_name"), "month_key", F.col(REVENUE_KPI).alias("kpi_value")
+    )
+
+
 def kpi_long(funnel: DataFrame, streams: DataFrame) -> DataFrame:
     """KPI series in long form: (kpi_name, month_key, kpi_value).
 
@@ -58,10 +65,7 @@ def kpi_long(funnel: DataFrame, streams: DataFrame) -> DataFrame:
     funnel_long = funnel_totals.unpivot(
         ["month_key"], list(FUNNEL_KPIS), "kpi_name", "kpi_value"
     )
-    revenue_long = revenue_month_totals(streams).select(
-        F.lit(REVENUE_KPI).alias("kpi_name"), "month_key", F.col(REVENUE_KPI).alias("kpi_value")
-    )
-    return funnel_long.select("kpi_name", "month_key", "kpi_value").unionByName(revenue_long)
+    return funnel_long.select("kpi_name", "month_key", "kpi_value").unionByName(revenue_kpi(streams))
 
 
 def kpi_growth_drivers_month(kpis: DataFrame, *, calendar: bool = False) -> DataFrame:

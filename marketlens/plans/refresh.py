@@ -1,11 +1,13 @@
 """The daily full refresh: ingest, typed layer, reporting layer, validation gate, export.
 
-Every stage writes versioned tables tagged with the run id and records its
-outcome in the run log only after its tables are committed. Starting a stopped
-run again with the same run id skips the stages it finished, reuses committed
-table versions, and redoes only unfinished work, so it ends with the same
-tables and exports as one uninterrupted run. Exports are published only when
-the gate passes.
+Every stage writes versioned tables tagged with the run id, reads only that run's
+versions, and records its outcome in the run log only after its tables are
+committed. Starting a stopped run again with the same run id skips the stages it
+finished, reuses committed table versions, and redoes only unfinished work, so it
+ends with the same tables and exports as one uninterrupted run, whatever other
+runs did in between. Exports are published together, and only when all feeds were
+loaded and the gate passes. Only final outcomes are recorded: a run that lacks a
+feed or failed an export takes up from there when it is started again.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +62,12 @@ class RunLog:
         fs.write_text(self.spark, f"{self.folder}/{stage}.json", json.dumps(payload))
 
 
-def gate_rules(raw_store: TableStore, typed_store: TableStore, gold_store: TableStore,
+def gate_rules(raw_store: TableStore, typed_store: TableStore, gold_store: TableStore, version: str,
                warn_only: tuple[str, ...] = ()) -> DataFrame:
-    """Every data-quality rule over the stored tables, plus the 'publish' verdict row."""
-    raw = raw_from_store(raw_store)
-    t = typed_from_store(typed_store)
-    g = reporting_from_store(gold_store)
-    from marketlens.operators import growth
-
-    kpis = growth.kpi_long(g["agg_funnel_month"], g["agg_revenue_stream_month"])
+    """Every data-quality rule over one version of the stored tables, plus the 'publish' verdict row."""
+    raw = raw_from_store(raw_store, version)
+    t = typed_from_store(typed_store, version)
+    g = reporting_from_store(gold_store, version)
     return quality.publish_gate(
         [
             quality.orphan_contacts(raw.contacts, raw.searches),
@@ -77,7 +77,7 @@ def gate_rules(raw_store: TableStore, typed_store: TableStore, gold_store: Table
             quality.validate_listings(g["agg_listing_month"]),
             quality.validate_dealers(g["agg_dealer_month"]),
         ],
-        quality.reconcile_revenue(t.fact_revenue, g["agg_revenue_stream_month"], kpis),
+        quality.reconcile_revenue(t.fact_revenue, g["agg_revenue_stream_month"], g["kpi_growth_drivers_month"]),
         warn_only=warn_only,
     )
 
@@ -86,7 +86,9 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
                   warn_only: tuple[str, ...] = ()) -> DataFrame:
     """Run (or resume) the refresh ``run_id``; one status row per stage.
 
-    Every violated rule blocks publication unless it is named in ``warn_only``.
+    Every violated rule blocks publication unless it is named in ``warn_only``. While
+    a feed is missing or quarantined, ingest is 'incomplete' and all later stages are
+    'blocked'; when its file has arrived, the same run goes on.
     """
     root = root.rstrip("/")
     raw_store, typed_store, gold_store = (TableStore(spark, f"{root}/{layer}")
@@ -95,12 +97,16 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
     statuses: dict[str, str] = {}
 
     if runs.status("ingest") is None:
-        bronze_ingest(spark, inbound_dir, raw_store, run_id)
+        loads = bronze_ingest(spark, inbound_dir, raw_store, run_id)
+        absent = [r["feed"] for r in loads.collect() if r["status"] != "loaded"]
+        if absent:
+            log.error("refresh %s waits for feeds: %s; nothing is published", run_id, ", ".join(absent))
+            return _report(spark, {"ingest": "incomplete"})
         runs.record("ingest", "done")
     statuses["ingest"] = "done"
 
     if runs.status("silver") is None:
-        silver_build(spark, raw_from_store(raw_store), typed_store, run_id, as_of)
+        silver_build(spark, raw_from_store(raw_store, run_id), typed_store, run_id, as_of)
         runs.record("silver", "done")
     statuses["silver"] = "done"
 
@@ -111,7 +117,7 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
 
     verdict = runs.status("validate")
     if verdict is None:
-        gate = gate_rules(raw_store, typed_store, gold_store, warn_only)
+        gate = gate_rules(raw_store, typed_store, gold_store, run_id, warn_only)
         gate_store = TableStore(spark, f"{root}/quality")
         gate_store.write(gate, "publish_gate", run_id)
         stored = gate_store.read("publish_gate", run_id)
@@ -124,16 +130,33 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
     export = runs.status("export")
     if export is None:
         if verdict == "passed":
-            folder = f"{root}/exports/run={run_id}"
-            tables = reporting_from_store(gold_store, run_id)
-            pending = {n: df for n, df in tables.items() if not fs.exists(spark, f"{folder}/{n}.csv")}
-            report = gold_export(spark, pending, folder)
-            failed = report.where(F.col("status") == "failed").count()
-            export = "done" if failed == 0 else "failed"
+            export = publish(spark, reporting_from_store(gold_store, run_id), f"{root}/exports", run_id)
         else:
             export = "blocked"
-        runs.record("export", export)
+        if export != "failed":
+            runs.record("export", export)
     statuses["export"] = export
+    return _report(spark, statuses)
+
 
+def publish(spark: SparkSession, tables: Mapping[str, DataFrame], exports_dir: str, run_id: str) -> str:
+    """Export all tables and show them together as ``<exports_dir>/run=<run_id>``.
+
+    'done' when every table is there; 'failed' when one could not be exported, in
+    which case nothing appears and a later call exports only what is missing.
+    """
+    published, staged = f"{exports_dir}/run={run_id}", f"{exports_dir}/_unpublished/run={run_id}"
+    if fs.exists(spark, published):
+        return "done"
+    report = gold_export(spark, tables, staged, resume=True)
+    if report.where(F.col("status") == "failed").count():
+        return "failed"
+    if not fs.rename(spark, staged, published):
+        raise OSError(f"could not publish {published}")
+    return "done"
+
+
+def _report(spark: SparkSession, statuses: Mapping[str, str]) -> DataFrame:
+    """One row per stage; stages that were not reached are 'blocked'."""
     return spark.createDataFrame(
-        [(s, i + 1, statuses[s]) for i, s in enumerate(STAGES)], STAGE_SCHEMA)
+        [(s, i + 1, statuses.get(s, "blocked")) for i, s in enumerate(STAGES)], STAGE_SCHEMA)

@@ -77,9 +77,9 @@ class TableStore:
         """Write ``df`` as ``version`` of ``name`` unless that version is already committed.
 
         With ``partition_by`` (e.g. ``["month_key"]``) the table is stored in one folder
-        per value, so filters on it prune whole folders. Rows are range-partitioned on
-        those columns first, so each task writes a few files of one or two values
-        instead of one small file per value.
+        per value, so filters on it prune whole folders. Rows are rebalanced on those
+        columns first: small values share a task, and adaptive execution splits a
+        value too large for one task over several.
         """
         done = self.committed_path(name, version)
         if done:
@@ -87,11 +87,8 @@ class TableStore:
         path = f"{self._version_dir(name, version)}/attempt={uuid.uuid4().hex}"
         out = df
         if partition_by:
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = df.repartitionByRange(n, *partition_by)
+            out = df.hint("rebalance", *partition_by)
         if observe is not None:
-            # Observed after the range repartition, whose sampling job would
-            # otherwise run the observation a second time.
             observation, *exprs = observe
             out = out.observe(observation, *exprs)
         writer = out.write.format(self.fmt).mode("errorifexists")

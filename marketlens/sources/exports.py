@@ -77,12 +77,19 @@ def csv_export(df: DataFrame, folder: str, table_name: str, single_file: bool =
 
 
 def gold_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str,
-                single_file: bool = True) -> DataFrame:
-    """Export every table; one failure does not stop the rest."""
+                single_file: bool = True, resume: bool = False) -> DataFrame:
+    """Export every table; one failure does not stop the rest.
+
+    With ``resume``, tables that an earlier, stopped call exported into ``folder``
+    are kept and count as exported: a file has its final name only when complete.
+    """
     report = []
     for name, df in tables.items():
         try:
-            rows = csv_export(df, folder, name, single_file)
+            if resume and fs.exists(spark, f"{folder.rstrip('/')}/{name}.csv"):
+                rows = df.count()
+            else:
+                rows = csv_export(df, folder, name, single_file)
             report.append((name, "exported", rows))
         except Exception as exc:
             log.error("export of %s failed: %s", name, exc)

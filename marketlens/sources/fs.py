@@ -6,6 +6,8 @@ always read and written by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -54,13 +56,21 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (fails if it already exists)."""
-    fs, p = _fs(spark, path)
+    """Create a small text file (fails if it already exists).
+
+    The text is written under a temporary name first, so a stop never leaves an
+    empty or partial file under ``path``.
+    """
+    staged = f"{path.rsplit('/', 1)[0]}/_writing_{uuid.uuid4().hex}"
+    fs, p = _fs(spark, staged)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not rename(spark, staged, path):
+        delete_own(spark, staged)
+        raise FileExistsError(f"{path} already exists or could not be created")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -195,7 +195,7 @@ def test_dates_to_strings_and_calendar_lookup(spark):
     assert [(r.date_key, r.month_key) for r in rows] == [(None, None), (20240102, "2024-01")]
 
 
-def _clean_inbound(spark, folder):
+def _clean_inbound(spark, folder, searches=2):
     """A tiny consistent load (made up for the test) that passes every quality rule."""
     feeds = {
         "users": [{"user_id": "u1", "first_seen_date": "2024-01-02", "geo": "XA", "device": "mobile",
@@ -205,7 +205,7 @@ def _clean_inbound(spark, folder):
                       "photo_count": 8, "price_position_vs_market": 0.0, "is_featured": 0,
                       "listing_created_date": "2024-01-01", "listing_delisted_date": ""}],
         "searches": [{"search_id": f"s{i}", "search_date": "2024-01-10", "user_id": "u1",
-                      "primary_viewed_listing_id": "l1"} for i in (1, 2)],
+                      "primary_viewed_listing_id": "l1"} for i in range(1, searches + 1)],
         "contacts": [{"contact_id": "c1", "contact_date": "2024-01-11", "search_id": "s1", "user_id": "u1",
                       "listing_id": "l1", "dealer_id": "d1"}],
         "sales": [{"sale_id": "x1", "sale_date": "2024-01-20", "contact_id": "c1", "search_id": "s1",
