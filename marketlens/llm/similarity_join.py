@@ -8,7 +8,7 @@ tokens are put in. The join uses several orders at once:
    tokens, similar sets share SHARED tokens, so pairs that met less often are dropped. Where many meet,
    they form a family named by one of them, and no pairs are made.
 2. The prefixes under the other orders are intersected: who shares no token with the rest of a family under
-   one of them leaves it. Only the sets of those that remain are read in full, and two of them are compared
+   one of them, or too few for the similarity asked, leaves it. Only the sets of those that remain are read in full, and two of them are compared
    only if they share prefix tokens under every order.
 3. A family's search walks from linked document to linked document and compares each with those not yet
    reached, so a group of copies costs few comparisons and yields one link per document, not all pairs.
@@ -141,19 +141,21 @@ def families(postings: DataFrame) -> DataFrame:
     return counted.select("family", F.explode(F.array_compact(F.array("one", "other"))).alias("set")).select("family", "set.*")
 
 
-def other_prefixes(row: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Under each other order: places of all prefix tokens, by row, and how many each row has."""
+def other_prefixes(row: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Under each other order: places of all prefix tokens, by row, their ranks, and how many each row has."""
     rank = np.arange(len(row)) - np.searchsorted(row, row)
     first = rank < prefix_length(size)[row]
     for order in ORDERS:
-        yield np.lexsort((mix(hashes ^ np.uint64(order)), row))[first], np.where(size > 0, prefix_length(size), 0)
+        ranks = mix(hashes ^ np.uint64(order))
+        at = np.lexsort((ranks, row))[first]
+        yield at, ranks[at], np.where(size > 0, prefix_length(size), 0)
 
 
 def wanted_sets(docs: DataFrame, wanted: np.ndarray, whole: bool) -> DataFrame:
     """Sets whose digest may be in the filter `wanted`: size, digest, tokens.
 
     `tokens` is the whole set as sorted 64-bit numbers or, to save room, the prefixes under the other
-    orders, each token cut to 32 bits.
+    orders, each token as its rank there cut to 32 bits.
     """
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -164,7 +166,7 @@ def wanted_sets(docs: DataFrame, wanted: np.ndarray, whole: bool) -> DataFrame:
             if whole:
                 parts = [(hashes, np.append(0, np.cumsum(size)))]
             else:
-                parts = [((hashes[at] >> np.uint64(32)).astype(np.uint32), np.append(0, np.cumsum(n))) for at, n in other_prefixes(row, hashes, size)]
+                parts = [((ranks >> np.uint64(32)).astype(np.uint32), np.append(0, np.cumsum(n))) for _, ranks, n in other_prefixes(row, hashes, size)]
             for i in _first_copies(np.where(passes(wanted, digest), size, 0), digest, seen):
                 out.append((int(size[i]), int(digest[i].view(np.int64)), b"".join(tokens[at[i] : at[i + 1]].tobytes() for tokens, at in parts)))
         size, digest, tokens = zip(*out) if out else ((), (), ())
@@ -173,17 +175,37 @@ def wanted_sets(docs: DataFrame, wanted: np.ndarray, whole: bool) -> DataFrame:
     return map_texts(docs.select("text"), read, "size long, digest long, tokens binary").dropDuplicates(["size", "digest"])
 
 
+def most_unshared(size: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Tokens that a set may have besides those of a similar set, where no set it can meet is smaller than `least`."""
+    other = np.maximum(least, (SIMILAR * size + 99) // 100)
+    return size - (SIMILAR * (size + other) + 99 + SIMILAR) // (100 + SIMILAR)
+
+
+def may_be_similar(group: np.ndarray, size: np.ndarray, prefixes: list[np.ndarray]) -> np.ndarray:
+    """Which sets can be similar to another one of their group, by the ranks of their prefix tokens under one order.
+
+    Up to the rank at which the first prefix of the group ends, all tokens of all its sets are known. A set that
+    already has more tokens there that no other set has than similarity allows can't be similar to any.
+    """
+    _, member = np.unique(group, return_inverse=True)
+    least, end = np.full(len(group), np.iinfo(np.int64).max), np.full(len(group), np.iinfo(np.uint32).max, np.uint32)
+    np.minimum.at(least, member, size)
+    np.minimum.at(end, member, np.array([x[-1] for x in prefixes], np.uint32))
+    owner, ranks = np.repeat(np.arange(len(group)), [len(x) for x in prefixes]), np.concatenate(prefixes)
+    _, several = repeated(group[owner], ranks.astype(np.uint64))
+    unshared = np.bincount(owner[~several & (ranks < end[member[owner]])], minlength=len(group))
+    return (np.bincount(owner[several], minlength=len(group)) > 0) & (unshared <= most_unshared(size, least[member]))
+
+
 def sharing_all_orders(met: DataFrame) -> DataFrame:
-    """Rows of `met` that share a prefix token with another row of their group under every other order."""
+    """Rows of `met` that may be similar to another row of their group by their prefixes under every other order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "group", 4000):
-            group, kept = rows.column("group").to_numpy().view(np.uint64), np.ones(rows.num_rows, bool)
+            group, size, kept = rows.column("group").to_numpy().view(np.uint64), rows.column("size").to_numpy(), np.ones(rows.num_rows, bool)
             prefixes = [np.frombuffer(x.as_buffer(), np.uint32).reshape(len(ORDERS), -1) for x in rows.column("tokens")]
-            owner = np.repeat(np.arange(rows.num_rows), [x.shape[1] for x in prefixes])
             for i in range(len(ORDERS)):
-                _, several = repeated(group[owner], np.concatenate([x[i] for x in prefixes]).astype(np.uint64))
-                kept &= np.bincount(owner[several], minlength=rows.num_rows) > 0
+                kept &= may_be_similar(group, size, [x[i] for x in prefixes])
             yield from rows.drop_columns("tokens").filter(pa.array(kept)).combine_chunks().to_batches()
 
     kind = met.schema["name"].dataType.simpleString()
@@ -201,7 +223,7 @@ class Family:
         self.marked = np.zeros(len(values), np.uint8)
         self.prefix_starts = np.append(0, np.cumsum(prefix_length(self.size)))
         owner = np.repeat(np.arange(len(sets)), self.size)
-        self.prefixes = [self.tokens[at] for at, _ in other_prefixes(owner, tokens, self.size)]
+        self.prefixes = [self.tokens[at] for at, *_ in other_prefixes(owner, tokens, self.size)]
 
     def shared(self, tokens: np.ndarray, starts: np.ndarray, own: int, others: np.ndarray) -> np.ndarray:
         """Tokens that each of `others` shares with set `own`."""
