@@ -371,3 +371,14 @@ def response_time_effect(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def lead_channel_effect(spark: SparkSession, feeds_dir: str) -> DataFrame:
     t = typed_tables(spark, feeds_dir)
     return diagnostics.lead_channel_effect(t.fact_contact, t.fact_sale)
+
+
+def monetisation_per_listing_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = typed_tables(spark, feeds_dir)
+    active = marts.active_listings_month(t.dim_listing, typed.dim_date_month(t.dim_date))
+    return diagnostics.monetisation_per_listing_month(t.dim_dealer, t.fact_revenue, active)
+
+
+def dealer_value_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = typed_tables(spark, feeds_dir)
+    return diagnostics.dealer_value_risk(t.dim_dealer, t.fact_revenue, end_month="2024-12")

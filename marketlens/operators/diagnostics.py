@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import exact_money_sum, month_start_of_key, pct_change, safe_ratio
+from marketlens.functions import exact_money_sum, month_key, month_start_of_key, pct_change, safe_ratio
 from marketlens.functions.metrics import MONEY_SCALE, money_units
 from marketlens.operators.scope import ALL, DEALER_FILTERS, FUNNEL_FILTERS, Scope, apply_scope
 from marketlens.session import reliable_checkpoint
@@ -348,3 +348,63 @@ def lead_channel_effect(contacts: DataFrame, sales: DataFrame) -> DataFrame:
     sums = leads.join(sold, "contact_id", "left").groupBy("channel").agg(
         F.count(F.lit(1)).alias("contacts"), F.coalesce(F.sum("n"), F.lit(0)).alias("sales"))
     return sums.withColumn("contact_to_sale_rate", safe_ratio("sales", "contacts")).orderBy("channel")
+
+
+def _tiers(dealers: DataFrame) -> DataFrame:
+    return dealers.select("dealer_id", F.coalesce("dealer_tier", F.lit("unknown")).alias("dealer_tier"))
+
+
+def monetisation_per_listing_month(dealers: DataFrame, revenue: DataFrame, active_listings: DataFrame) -> DataFrame:
+    """Revenue per active listing by month, dealer tier and revenue stream.
+
+    Only charges of known dealers with a date count. The listings are those of every dealer of the
+    tier, charged or not, so they are the same for each stream. ``active_listings`` has one row per
+    month and dealer. Charges are summed per dealer before the join, so a heavy dealer reaches it
+    as a few rows.
+    """
+    charged = (
+        revenue.where(F.col("revenue_date").isNotNull() & F.col("dealer_id").isNotNull())
+        .groupBy(month_key("revenue_date").alias("month_key"), "dealer_id", "revenue_stream")
+        .agg(exact_money_sum("amount_eur").alias("amount_eur"))
+    )
+    by_stream = charged.join(_tiers(dealers), "dealer_id").groupBy("month_key", "dealer_tier", "revenue_stream").agg(
+        F.round(F.coalesce(exact_money_sum("amount_eur"), F.lit(0.0)), 2).alias("revenue_eur"))
+    listings = active_listings.join(_tiers(dealers), "dealer_id").groupBy("month_key", "dealer_tier").agg(
+        F.sum("active_listings").alias("active_listings"))
+    return (
+        by_stream.join(listings, ["month_key", "dealer_tier"], "left")
+        .withColumn("active_listings", F.coalesce("active_listings", F.lit(0)))
+        .withColumn("revenue_per_listing_eur", safe_ratio("revenue_eur", "active_listings"))
+        .select("month_key", "dealer_tier", "revenue_stream", "revenue_eur", "active_listings", "revenue_per_listing_eur")
+        .orderBy("month_key", "dealer_tier", "revenue_stream")
+    )
+
+
+def dealer_value_risk(dealers: DataFrame, revenue: DataFrame, end_month: str) -> DataFrame:
+    """Rank every dealer by value (revenue of the twelve months up to ``end_month``) and by risk
+    (revenue lost against the twelve months before).
+
+    Dealers without revenue are ranked too. Changes are taken between whole cents, so ties are
+    exact; they go by dealer id.
+    """
+    end = month_start_of_key(F.lit(end_month))
+
+    def year_cents(first: int) -> Column:
+        """Revenue in cents of the twelve months that start ``first`` months after the end month."""
+        inside = (F.col("revenue_date") >= F.add_months(end, first)) & (F.col("revenue_date") < F.add_months(end, first + 12))
+        return F.round(exact_money_sum(F.when(inside, F.col("amount_eur"))) * 100).cast("long")
+
+    years = revenue.where(F.col("dealer_id").isNotNull()).groupBy("dealer_id").agg(
+        year_cents(-11).alias("current"), year_cents(-23).alias("prior"))
+    cents = dealers.select("dealer_id", "dealer_tier").join(years, "dealer_id", "left").fillna(0, ["current", "prior"])
+    compared = cents.select(
+        "dealer_id", "dealer_tier",
+        (F.col("current") / 100).alias("revenue_eur"),
+        (F.col("prior") / 100).alias("prior_revenue_eur"),
+        ((F.col("current") - F.col("prior")) / 100).alias("yoy_abs_change"),
+        F.when(F.col("prior") != 0, (F.col("current") - F.col("prior")) / F.col("prior")).alias("yoy_pct_change"),
+    )
+    valued = distributed_rank(compared, [F.desc("revenue_eur"), F.asc("dealer_id")]).drop("cumulative")
+    valued = valued.withColumnRenamed("rank", "value_rank")
+    at_risk = distributed_rank(valued, [F.asc("yoy_abs_change"), F.asc("dealer_id")]).drop("cumulative")
+    return at_risk.withColumnRenamed("rank", "risk_rank").orderBy("value_rank")

@@ -53,3 +53,27 @@ def test_lead_channels(spark):
     sales = spark.createDataFrame([("c1",), ("c1",), ("c4",), ("",), (None,), ("c9",)], "contact_id string")
     got = [tuple(r) for r in diagnostics.lead_channel_effect(contacts, sales).collect()]
     assert got == [("chat", 1, 0, 0.0), ("other", 1, 0, 0.0), ("phone", 2, 2, 1.0)]
+
+
+def test_revenue_per_active_listing(spark):
+    dealers = spark.createDataFrame([("d1", "low"), ("d2", "low"), ("d3", None)], "dealer_id string, dealer_tier string")
+    revenue = spark.sql("""SELECT * FROM VALUES
+        ('d1', DATE'2024-01-05', 'fee', 10.1D), ('d2', DATE'2024-01-31', 'fee', -0.2D), ('d1', DATE'2024-01-09', NULL, 3.0D),
+        ('d3', DATE'2024-01-05', 'fee', NULL), ('dx', DATE'2024-01-05', 'fee', 7.0D), (NULL, DATE'2024-01-05', 'fee', 7.0D),
+        ('d1', NULL, 'fee', 7.0D) AS t(dealer_id, revenue_date, revenue_stream, amount_eur)""")
+    active = spark.createDataFrame([("2024-01", "d1", 1), ("2024-01", "d2", 2), ("2024-02", "d1", 5)],
+                                   "month_key string, dealer_id string, active_listings long")
+    got = [tuple(r) for r in diagnostics.monetisation_per_listing_month(dealers, revenue, active).collect()]
+    assert got == [("2024-01", "low", None, 3.0, 3, 1.0), ("2024-01", "low", "fee", 9.9, 3, 9.9 / 3),
+                   ("2024-01", "unknown", "fee", 0.0, 0, 0.0)]
+
+
+def test_dealers_by_value_and_risk(spark):
+    dealers = spark.createDataFrame([("a", "low"), ("b", None), ("c", "mid"), ("d", "mid")], "dealer_id string, dealer_tier string")
+    revenue = spark.sql("""SELECT * FROM VALUES
+        ('a', DATE'2024-01-01', 0.1D), ('a', DATE'2024-12-31', 0.2D), ('a', DATE'2023-12-31', 0.6D), ('a', DATE'2025-01-01', 9.0D),
+        ('b', DATE'2023-01-01', 5.0D), ('b', DATE'2022-12-31', 9.0D), ('c', DATE'2024-06-01', 0.3D), ('c', NULL, 9.0D),
+        ('x', DATE'2024-06-01', 9.0D), (NULL, DATE'2024-06-01', 9.0D) AS t(dealer_id, revenue_date, amount_eur)""")
+    got = [tuple(r) for r in diagnostics.dealer_value_risk(dealers, revenue, "2024-12").collect()]
+    assert got == [("a", "low", 0.3, 0.6, -0.3, -0.5, 1, 2), ("c", "mid", 0.3, 0.0, 0.3, None, 2, 4),
+                   ("b", None, 0.0, 5.0, -5.0, -1.0, 3, 1), ("d", "mid", 0.0, 0.0, 0.0, None, 4, 3)]
