@@ -1,10 +1,11 @@
-"""Licence scan with a positional index of the rarest words of licence notices.
+"""Licence scan by the positions of the rarest words of licence notices.
 
-Document frequencies of all notice words are counted over the whole corpus. For each document, its
-notice words of highest inverse document frequency are looked up in an index of the notices. A document
-word at `place` that a notice has at `position` suggests that the notice starts at `place - position`;
-there the two are compared word by word. A notice counts if enough words agree and its key phrase
-stands where it should. Plain mentions of a licence by name are found as well.
+Document frequencies of all notice words are counted over the whole corpus. Of each notice, the words of
+highest inverse document frequency are looked up in the documents: one more than may differ, so that at
+least one of them stands in place wherever the notice counts. A document word at `place` that a notice has
+at `position` suggests that the notice starts at `place - position`; there the two are compared word by
+word. A notice counts if enough words agree and its key phrase stands where it should. Plain mentions of a
+licence by name are found as well.
 
 Null texts count as empty. Every input row yields one row.
 """
@@ -45,10 +46,7 @@ NOTICES = (
     Notice("mit", "Released under the MIT License", "mit license"),
     Notice("mpl", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
 )
-#: Rarest notice words that are looked up for each document, and how rare they must be.
-LOOKED_UP, LEAST_IDF = 8, float(np.log(10))
-#: Frequencies are taken as if the corpus had so many more documents without any notice.
-PRIOR_DOCUMENTS = 1000
+#: Share of a notice's words that must agree.
 LEAST_SHARE = 0.7
 
 _RESULT = (
@@ -95,37 +93,43 @@ def document_frequencies(docs: DataFrame, text: str, vocabulary: np.ndarray) ->
 
 
 class NoticeIndex:
-    """Postings of notice words: which notice has them, and where."""
+    """Words of all notices, and where each notice has them."""
 
     def __init__(self, notices: Sequence[Notice]):
         self.notices = notices
         self.texts = [hashes(notice.text) for notice in notices]
         self.phrases = [hashes(notice.phrase) for notice in notices]
         self.vocabulary = np.unique(np.concatenate(self.texts))
-        self.postings = [[(i, int(p)) for i, text in enumerate(self.texts) for p in np.flatnonzero(text == word)] for word in self.vocabulary]
 
-    def rarest(self, found: Words, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and vocabulary numbers of each document's rarest notice words."""
-        word = np.minimum(np.searchsorted(self.vocabulary, found.hash), len(self.vocabulary) - 1)
-        at = np.flatnonzero((self.vocabulary[word] == found.hash) & (idf[word] >= LEAST_IDF))
-        word, row = word[at], found.row[at]
-        kinds = np.unique(np.stack([row, -idf[word], word], 1), axis=0)
-        rank = np.arange(len(kinds)) - np.searchsorted(kinds[:, 0], kinds[:, 0])
-        chosen = kinds[rank < LOOKED_UP]
-        kept = np.isin(row * len(idf) + word, (chosen[:, 0] * len(idf) + chosen[:, 2]).astype(np.int64))
-        return at[kept], word[kept]
-
-    def matches(self, found: Words, idf: np.ndarray) -> Iterator[tuple[int, str, float]]:
+    def rarest(self, idf: np.ndarray) -> list[list[tuple[int, int]]]:
+        """Vocabulary number and position of each notice's rarest words, one more than may differ."""
+        chosen = []
+        for text in self.texts:
+            word = np.searchsorted(self.vocabulary, text)
+            may_differ = sum(n / len(text) >= LEAST_SHARE for n in range(len(text)))
+            positions = np.argsort(-idf[word], kind="stable")[: may_differ + 1]
+            chosen.append([(int(word[p]), int(p)) for p in positions])
+        return chosen
+
+    def matches(self, found: Words, rarest: list[list[tuple[int, int]]]) -> Iterator[tuple[int, str, float]]:
         """Row, label and share of agreeing words of each notice that stands in a document."""
-        starts = {(n, int(place) - position) for place, word in zip(*self.rarest(found, idf)) for n, position in self.postings[word] if place >= position}
-        phrases = [set(places(found, phrase).tolist()) for phrase in self.phrases] if starts else []
-        for n, start in sorted(starts):
-            text = self.texts[n]
-            here = found.hash[start : start + len(text)]
-            share = float((here == text[: len(here)]).sum() / len(text))
-            inside = [p for p in range(start, start + len(text)) if p in phrases[n]]
-            if share >= LEAST_SHARE and inside and found.row[start] == found.row[inside[0]]:
-                yield int(found.row[inside[0]]), self.notices[n].label, share
+        word = np.minimum(np.searchsorted(self.vocabulary, found.hash), len(self.vocabulary) - 1)
+        at = np.flatnonzero(self.vocabulary[word] == found.hash)
+        word = word[at]
+        for notice, text, phrase, looked_up in zip(self.notices, self.texts, self.phrases, rarest):
+            starts = np.unique(np.concatenate([at[word == w] - position for w, position in looked_up]))
+            starts = starts[starts >= 0]
+            stops = np.minimum(starts + len(text), found.bounds[found.row[starts] + 1])
+            agreeing = np.zeros(len(starts), np.int64)
+            for i, expected in enumerate(text):
+                agreeing += (starts + i < stops) & (found.hash[np.minimum(starts + i, len(found.hash) - 1)] == expected)
+            enough = agreeing / len(text) >= LEAST_SHARE
+            if enough.any():
+                starts, stops, share = starts[enough], stops[enough], agreeing[enough] / len(text)
+                phrases = np.append(places(found, phrase), len(found.hash))
+                inside = phrases[np.searchsorted(phrases, starts)] < stops
+                for start, agreed in zip(starts[inside], share[inside]):
+                    yield int(found.row[start]), notice.label, float(agreed)
 
 
 def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", notices: Sequence[Notice] = NOTICES) -> DataFrame:
@@ -138,7 +142,7 @@ def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", notic
     index = NoticeIndex(notices)
     mentions = [(hashes(phrase), label) for phrase, label in MENTIONS]
     n_docs, seen_in = document_frequencies(docs, text, index.vocabulary)
-    idf = np.log((n_docs + PRIOR_DOCUMENTS) / (seen_in + 1))
+    rarest = index.rarest(np.log((n_docs + 1) / (seen_in + 1)))
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
@@ -152,7 +156,7 @@ def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", notic
                     row[2], row[3] = min(at, at if row[2] is None else row[2]), max(at, at if row[3] is None else row[3])
                     row[4].add(label), row[5].add(label)
                     row[6] = max(row[6], 0.5)
-            for r, label, share in index.matches(found, idf):
+            for r, label, share in index.matches(found, rarest):
                 rows[r][5].add(label)
                 rows[r][6] = max(rows[r][6], share)
             out += [(*row[:4], sorted(row[4]), sorted(row[5]), row[6]) for row in rows]
