@@ -3,8 +3,8 @@
 Three patterns find assigned credentials, access keys and long hex strings. Beyond them, every long
 string that mixes letters and digits is judged by the Shannon entropy of a window that slides over it.
 Moving the window by one character changes the counts of two characters, so the entropy is updated
-from these two counts alone. Each character class has its own threshold, and an allow-list suppresses
-well-known harmless strings.
+from these two counts alone. Each character class has its own threshold. Well-known harmless parts are cut
+out first, and what is left of the string is judged.
 
 Spans are counted in characters, the end exclusive. Null texts count as empty. Every input row yields
 one row. The work for one text grows with the square of the number of its matches.
@@ -26,9 +26,11 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character classes in order of size, and the least entropy in bits that marks a random window.
 CLASSES = ((r"^[0-9A-Fa-f-]+$", 3.1), (r"^([0-9A-Z_=-]+|[0-9a-z_=-]+)$", 3.6), (r"^.*$", 3.8))
+#: Harmless parts. Whole strings come first, so that no other pattern takes only a part of them.
 ALLOWED = (
-    r"(?i)example|placeholder|changeme|dummy|0123456789|abcdefghij|(.)\1{5}"
-    r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^(https?|www)"
+    r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$|wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    r"|123456789abcdefghjklmnpqrstuvwxyzabcdefghijkmnopqrstuvwxyz|abcdefghijk?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?(?:234567)?"
+    r"|0123456789|example|placeholder|changeme|dummy|(.)\1{5,}|^(?:https?|www)"
 )
 MASK = "[SECRET]"
 
@@ -80,12 +82,11 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - lowest / window
 
 
-def _random_looking(span: Column) -> Column:
-    value = span["value"]
+def _random_looking(value: Column) -> Column:
     entropy, least = window_entropy(value), F.lit(None)
     for pattern, bits in reversed(CLASSES):
         least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
-    return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED) & (entropy >= least)
+    return (F.length(value) >= WINDOW) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (entropy >= least)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -96,7 +97,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(*(_located(body, pattern, group, least, rank, kind) for rank, (kind, pattern, group, least) in enumerate(PATTERNS)))
     docs = docs.withColumn("base_spans", F.array_sort(base))
-    drawn = F.filter(_located(body, CANDIDATE, 0, WINDOW, len(PATTERNS), "entropy"), _random_looking)
+    long = _located(body, CANDIDATE, 0, WINDOW, len(PATTERNS), "entropy")
+    judged = F.transform(long, lambda x: F.struct(x.alias("span"), F.regexp_replace(x["value"], ALLOWED, "").alias("rest")))
+    drawn = F.transform(F.filter(judged, lambda x: _random_looking(x["rest"])), lambda x: x["span"])
     new = F.filter(drawn, lambda x: ~F.exists("base_spans", lambda b: (b["start"] <= x["start"]) & (x["stop"] <= b["stop"])))
     return docs.withColumn("spans", F.array_sort(F.concat("base_spans", new)))
 
