@@ -8,8 +8,8 @@
 4. Compare item and document word by word along each candidate start.
 
 A window is ten consecutive item words; a shorter item is one window. Null and wordless texts match
-nothing. Rows that repeat an id are judged by their own texts. Items with a null id count as hits
-but are not listed.
+nothing. Rows that repeat an id or have none are judged by their own texts, and so are items. Items with a
+null id count as hits but are not listed.
 """
 
 from __future__ import annotations
@@ -39,14 +39,15 @@ def _joined(parts: list[pa.Array]) -> pa.Array:
 
 
 def item_words(items: DataFrame, item: str, text: str) -> DataFrame:
-    """Word hashes of every item that has words: item, words."""
+    """Word hashes of every item that has words: item, words, and phrase, which tells texts of one item apart."""
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [words(block, ALNUM) for block in blocks(batch.column(1))]
         return pa.RecordBatch.from_arrays([batch.column(0), _joined([_lists(w.bounds, w.hash.view(np.int64)) for w in found])], ["item", "words"])
 
     read = items.select(F.col(item).cast("string").alias("item"), text).distinct()
-    return map_texts(read, split, "item string, words array<long>").where("size(words) > 0")
+    found = map_texts(read, split, "item string, words array<long>").where("size(words) > 0")
+    return found.withColumn("phrase", F.xxhash64("words")).dropDuplicates(["item", "phrase"])
 
 
 def word_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
@@ -61,18 +62,18 @@ def word_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
 
 
 def rare_positions(items: DataFrame, counts: DataFrame) -> DataFrame:
-    """Item positions whose word is among the rarest of some window: item, offset, word, needed."""
-    placed = items.select("item", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+    """Item positions whose word is among the rarest of some window: item, phrase, offset, word, needed."""
+    placed = items.select("item", "phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
     placed = placed.join(counts, "word", "left").fillna(0, "n")
     last = F.greatest(F.lit(0), F.col("length") - WINDOW)
     starts = F.sequence(F.greatest(F.lit(0), F.col("offset") - WINDOW + 1), F.least(F.col("offset"), last))
-    by_rarity = Window.partitionBy("item", "length", "start").orderBy("n", "offset")
+    by_rarity = Window.partitionBy("item", "phrase", "start").orderBy("n", "offset")
     chosen = placed.withColumn("start", F.explode(starts)).withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= RARE)
-    return chosen.where("n > 0").select("item", "offset", "word", F.least(F.lit(RARE), "length").alias("needed")).distinct()
+    return chosen.where("n > 0").select("item", "phrase", "offset", "word", F.least(F.lit(RARE), "length").alias("needed")).distinct()
 
 
-def postings(docs: DataFrame, id: str, text: str, wanted: np.ndarray) -> DataFrame:
-    """One row per document: id, n_words, and the words and positions that may be in the filter `wanted`."""
+def postings(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """One row per document: id, key, n_words, and the words and positions that may be in the filter `wanted`."""
 
     def store(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, found_words, positions = [], [], []
@@ -84,29 +85,28 @@ def postings(docs: DataFrame, id: str, text: str, wanted: np.ndarray) -> DataFra
             found_words.append(_lists(bounds, found.hash[at].view(np.int64)))
             positions.append(_lists(bounds, (at - found.bounds[found.row[at]]).astype(np.int32)))
         columns = [batch.column(0), batch.column(2), pa.array(np.concatenate(counts)), _joined(found_words), _joined(positions)]
-        return pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "n_words", "words", "positions"])
+        return pa.RecordBatch.from_arrays(columns, ["id", "key", "n_words", "words", "positions"])
 
-    kind = docs.schema[id].dataType.simpleString()
-    read = docs.select(id, text, F.xxhash64(text))
-    return map_texts(read, store, f"id {kind}, text_hash long, n_words long, words array<long>, positions array<int>")
+    kind = docs.schema["id"].dataType.simpleString()
+    return map_texts(docs.select("id", "text", "key"), store, f"id {kind}, key long, n_words long, words array<long>, positions array<int>")
 
 
 def aligned_items(index: DataFrame, rare: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Phrase candidates (id, item, start) and proximity matches (id, item)."""
-    single = index.select("id", F.explode(F.arrays_zip("words", "positions")).alias("p")).select("id", F.col("p.words").alias("word"), F.col("p.positions").alias("position"))
+    """Phrase candidates (key, item, phrase, start) and proximity matches (key, item)."""
+    single = index.select("key", F.explode(F.arrays_zip("words", "positions")).alias("p")).select("key", F.col("p.words").alias("word"), F.col("p.positions").alias("position"))
     placed = single.join(rare, "word").withColumn("start", F.col("position") - F.col("offset"))
-    starts = placed.groupBy("id", "item", "start").agg(
+    starts = placed.groupBy("key", "item", "phrase", "start").agg(
         F.count_distinct("offset").alias("agreeing"), F.min("needed").alias("needed"), F.min("offset").alias("low"), F.max("offset").alias("high")
     )
-    previous = Window.partitionBy("id", "item").orderBy("start")
+    previous = Window.partitionBy("key", "item", "phrase").orderBy("start")
     close = F.col("start") - F.lag("start").over(previous) <= SLACK
     other = ~((F.col("low") == F.lag("low").over(previous)) & (F.col("high") == F.lag("high").over(previous)))
     starts = saved(starts.withColumn("near", F.coalesce(close & other, F.lit(False)) | (F.col("agreeing") >= F.col("needed"))).where("near"))
-    return starts.where("agreeing >= needed").select("id", "item", "start"), starts.select("id", "item").distinct()
+    return starts.where("agreeing >= needed").select("key", "item", "phrase", "start"), starts.select("key", "item").distinct()
 
 
-def phrase_hits(docs: DataFrame, id: str, text: str, candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Compare candidates word by word: id, text_hash, n_hit, items; only documents with a window are returned."""
+def phrase_hits(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Compare candidates word by word: key, n_hit, items; only documents with a window are returned."""
 
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
         n_hit, hit_items = [], []
@@ -129,17 +129,15 @@ def phrase_hits(docs: DataFrame, id: str, text: str, candidates: DataFrame, item
                         listed.add(candidate["item"])
                 n_hit.append(int((np.cumsum(covered[:-1]) > 0).sum()))
                 hit_items.append(sorted(x for x in listed if x is not None))
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(3), pa.array(n_hit, pa.int64()), pa.array(hit_items, pa.list_(pa.string()))], ["id", "text_hash", "n_hit", "items"]
-        )
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_hit, pa.int64()), pa.array(hit_items, pa.list_(pa.string()))], ["key", "n_hit", "items"])
 
-    same = items.withColumnRenamed("item", "own")
-    found = candidates.join(same, F.col("item").eqNullSafe(F.col("own"))).groupBy("id").agg(F.collect_list(F.struct("item", "start", "words")).alias("candidates"))
-    ids = small_or_shuffled(candidates.select("id").distinct(), BROADCAST_ROWS)
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi").distinct()
-    read = texts.join(found, "id").select("id", "text", "candidates", F.xxhash64("text").alias("text_hash"))
-    kind = docs.schema[id].dataType.simpleString()
-    return map_texts(read, verify, f"id {kind}, text_hash long, n_hit long, items array<string>").where("n_hit > 0")
+    same = items.withColumnsRenamed({"item": "own", "phrase": "own_phrase"})
+    found = candidates.join(same, (F.col("phrase") == F.col("own_phrase")) & F.col("item").eqNullSafe(F.col("own")))
+    found = found.groupBy("key").agg(F.collect_list(F.struct("item", "start", "words")).alias("candidates"))
+    keys = small_or_shuffled(candidates.select("key").distinct(), BROADCAST_ROWS)
+    texts = docs.select("key", "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    read = texts.join(found, "key").select("key", "text", "candidates")
+    return map_texts(read, verify, "key long, n_hit long, items array<string>").where("n_hit > 0")
 
 
 def decontaminate(
@@ -153,12 +151,12 @@ def decontaminate(
     items = saved(item_words(benchmark, item, item_text))
     counts = word_counts(docs, text, hash_filter(items.select(F.explode("words").alias("word"))))
     rare = saved(rare_positions(items, counts))
-    read = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    index = saved(postings(read, "id", "text", hash_filter(rare.select("word"))))
+    read = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("key"))
+    index = saved(postings(read, hash_filter(rare.select("word"))))
     candidates, near = aligned_items(index, rare)
-    hits = phrase_hits(read, "id", "text", candidates, items)
-    near = near.groupBy("id").agg(F.count("*").alias("near_items"))
-    found = index.select("id", "text_hash", "n_words").join(hits, ["id", "text_hash"], "left").join(near, "id", "left")
+    hits = phrase_hits(read, candidates, items)
+    near = near.groupBy("key").agg(F.count("*").alias("near_items"))
+    found = index.select("id", "key", "n_words").join(hits, "key", "left").join(near, "key", "left")
     return found.select(
         F.col("id").alias(id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("near_items", F.lit(0)).alias("near_items"),
