@@ -40,8 +40,8 @@ COMMON, COMMON_LISTED = 64, 1 << 18
 ORDERS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)
 #: Prefix tokens that similar sets share under the first order, and how many sets at a token form pairs.
 SHARED, PAIRED = 4, 8
-#: Members of a family that one task compares.
-BLOCK = 2000
+#: Most sets of a block of a family, and most shingles of all its sets. One task compares two blocks.
+BLOCK, BLOCK_SHINGLES = 2000, 2_000_000
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -263,8 +263,10 @@ class Family:
 
 def in_blocks(members: DataFrame) -> DataFrame:
     """Groups of sets to compare: group, size, digest, name. Every two blocks of a large family meet in one group."""
-    n = F.count("*").over(Window.partitionBy("family"))
-    cut = members.withColumn("blocks", F.ceil(n / BLOCK)).withColumn("own", F.expr("pmod(digest, blocks)"))
+    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK))
+    before = F.sum(weight).over(Window.partitionBy("family").orderBy("digest", "size")) - weight
+    cut = members.withColumn("own", F.floor(before / BLOCK_SHINGLES))
+    cut = cut.withColumn("blocks", F.max("own").over(Window.partitionBy("family")) + 1)
     cut = cut.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     return cut.select(F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "size", "digest", "name")
 
