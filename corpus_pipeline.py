@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, one written stage after another.
 
 Each stage takes (spark, docs, sf_dir) and returns what the next one reads; all but the last return the
-columns of `documents`. A stage works on everything that the one before kept.
+columns of `documents` and `row_key`. A stage works on everything that the one before kept.
+
+The first stage numbers the rows in `row_key`. Once written, these numbers stay, so later stages can drop single
+rows even where ids repeat or are missing.
 """
 
 from __future__ import annotations
@@ -22,21 +25,23 @@ from marketlens.llm.tokens import tokenizer_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and read like trusted ones."""
-    return quality_rules(docs, trusted_ids(table(spark, sf_dir, "labels")), carry=True).where("kept").select("document.*")
+    """Keep the documents that pass the base rules and read like trusted ones, and number them."""
+    judged = quality_rules(docs, trusted_ids(table(spark, sf_dir, "labels")), carry=True)
+    return judged.where("kept").select("document.*", F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = similar_documents(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near copies, in order of ids; rows without one come last."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    groups = similar_documents(docs.select(place.alias("place"), "text"), "place")
+    copies = groups.where("place != component_id").select("place.row_key")
+    return docs.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a passage of a benchmark item."""
-    hit = decontaminate(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    hit = decontaminate(docs, table(spark, sf_dir, "benchmark"), "row_key").where("n_hit > 0").select("row_key")
+    return docs.join(hit, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
