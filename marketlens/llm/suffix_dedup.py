@@ -7,12 +7,14 @@ are UTF-8 bytes, ordered by document id; strings never cross documents and are j
    equal anchors, so each anchor and the bytes around it decide all strings that it stands for.
 2. Anchors are grouped by their bytes. Where the surroundings are equal as well, all but the earliest
    occurrence are repeats. Only one occurrence of each different surrounding goes on.
-3. These surroundings are cut into units, and a suffix array over the units puts them in order. The
+3. Anchors with very many different surroundings are grouped anew by more of the bytes that their strings
+   share: those that start far before the anchor by the bytes before it, the others by the bytes after it.
+   Groups that are still too large are halved further, until all their strings are equal.
+4. The surroundings of a group are cut into units, and a suffix array over the units puts them in order. The
    common bytes of neighbours then tell which strings are equal, and all but the earliest are repeats.
 
 Ids must be distinct: rows that share one are judged as copies of one document. Rows without an id and
-null or short texts stay as they are. Every input row yields one row. One task holds all different
-surroundings of one anchor.
+null or short texts stay as they are. Every input row yields one row.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import map_texts, small_or_shuffled, stored, whole_groups
+from marketlens.llm.frames import map_texts, saved, small_or_shuffled, stored, whole_groups
 from marketlens.llm.suffix_order import suffix_array
 from marketlens.llm.words import Block, blocks, prefix_hashes, span_hashes
 
@@ -32,7 +34,7 @@ LENGTH, ANCHOR = 100, 32
 #: Bytes that a string can have before its anchor, and the unit in which surroundings are ordered.
 BEFORE = LENGTH - ANCHOR
 UNIT = 34
-#: Surroundings that are ordered together.
+#: Surroundings that are ordered together, and the most that a group may have.
 ORDERED = 20_000
 BROADCAST_IDS = 4_000_000
 
@@ -148,21 +150,63 @@ def repeats(before: np.ndarray, n_before: np.ndarray, after: np.ndarray, n_after
     return found
 
 
+def large_groups(rows: DataFrame, group: str) -> DataFrame:
+    """Groups of more rows than are ordered together."""
+    return saved(rows.groupBy(F.col(group).alias("group")).count().where(F.col("count") > ORDERED).select("group"))
+
+
+def bounded_groups(around: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Surroundings in groups that can be ordered, and spans of repeats found on the way: id, start, stop.
+
+    `large` lists anchors with too many surroundings. A group decides the strings that start `low` to `high` bytes
+    before the anchor. All of them hold the `low` bytes before it and LENGTH - high bytes from it on, so equal
+    strings stay in one group.
+    """
+    rows = around.select(F.col("anchor").alias("group"), F.lit(0).alias("low"), F.lit(BEFORE).alias("high"), *around.columns)
+    small, spans = [], around.select("id", F.col("at").alias("start"), F.col("at").alias("stop")).limit(0)
+    while not large.isEmpty():
+        listed = small_or_shuffled(large, BROADCAST_IDS)
+        small.append(rows.join(listed, "group", "left_anti"))
+        rows = rows.join(listed, "group", "left_semi")
+        if len(small) > 1:
+            equal = rows.where("low = high")
+            first = small_or_shuffled(equal.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first")), BROADCAST_IDS)
+            later = equal.join(first, "group").where(F.struct("id", "at") != F.col("first"))
+            spans = spans.union(later.select("id", F.col("at") - F.col("low"), F.col("at") - F.col("low") + LENGTH))
+        middle = F.expr("(low + high) div 2").cast("int")
+        halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+        rows = rows.where("low < high").withColumn("half", F.explode(halves)).select("half.*", *around.columns)
+        rows = rows.where((F.length("before") >= F.col("low")) & (F.length("after") >= LENGTH - F.col("high")))
+        shared = F.substring("before", F.lit(1), F.col("low")), F.substring("after", F.lit(1), LENGTH - F.col("high"))
+        rows = stored(rows.select(F.xxhash64("anchor", "low", *shared).alias("group"), "*"))
+        large = large_groups(rows, "group")
+    for part in small:
+        rows = rows.union(part)
+    return rows, spans
+
+
 def repeated_spans(around: DataFrame) -> DataFrame:
-    """Spans of repeated strings around open anchors: id, start, stop."""
+    """Spans of repeated strings around open anchors in groups that can be ordered: id, start, stop."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "anchor", ORDERED):
-            found = repeats(*_matrix(rows.column("before"), BEFORE), *_matrix(rows.column("after"), -(-LENGTH // UNIT) * UNIT))
-            edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-            owner, nearest = np.nonzero(edge == 1)
-            farthest = np.nonzero(edge == -1)[1] - 1
-            at = rows.column("at").to_numpy()[owner]
-            spans = [pa.array((at - farthest).astype(np.int32)), pa.array((at - nearest + LENGTH).astype(np.int32))]
-            yield from pa.Table.from_arrays([rows.column("id").take(pa.array(owner)), *spans], ["id", "start", "stop"]).combine_chunks().to_batches()
+        for table in whole_groups(batches, "group", ORDERED):
+            group = table.column("group").to_numpy()
+            like_last = np.append(False, group[1:] == group[:-1])
+            table = table.filter(pa.array(like_last | np.append(like_last[1:], False)))
+            low, high = table.column("low").to_numpy(), table.column("high").to_numpy()
+            for least, most in set(zip(low.tolist(), high.tolist())):
+                rows = table.filter(pa.array((low == least) & (high == most)))
+                found = repeats(*_matrix(rows.column("before"), BEFORE), *_matrix(rows.column("after"), -(-LENGTH // UNIT) * UNIT))
+                found[:, :least], found[:, most + 1 :] = False, False
+                edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+                owner, nearest = np.nonzero(edge == 1)
+                farthest = np.nonzero(edge == -1)[1] - 1
+                at = rows.column("at").to_numpy()[owner]
+                spans = [pa.array((at - farthest).astype(np.int32)), pa.array((at - nearest + LENGTH).astype(np.int32))]
+                yield from pa.Table.from_arrays([rows.column("id").take(pa.array(owner)), *spans], ["id", "start", "stop"]).combine_chunks().to_batches()
 
     kind = around.schema["id"].dataType.simpleString()
-    return around.repartition("anchor").sortWithinPartitions("anchor", "id", "at").mapInArrow(run, f"id {kind}, start int, stop int")
+    return around.repartition("group").sortWithinPartitions("group", "id", "at").mapInArrow(run, f"id {kind}, start int, stop int")
 
 
 def without_spans(texts: DataFrame) -> DataFrame:
@@ -192,7 +236,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     known = stored(repeated_anchors(anchor_rows(read.where("id is not null"))))
     asked = known.where("size(open) > 0").select("id", "open")
     texts = read.join(small_or_shuffled(asked.select("id"), BROADCAST_IDS), "id", "left_semi")
-    new = repeated_spans(surroundings(texts.join(asked, "id").select("id", "text", "open")))
+    large = large_groups(asked.select(F.explode("open.anchor").alias("anchor")), "anchor")
+    around, equal = bounded_groups(surroundings(texts.join(asked, "id").select("id", "text", "open")), large)
+    new = repeated_spans(around).union(equal)
     old = known.select("id", F.explode("spans").alias("span")).select("id", "span.*")
     spans = stored(old.union(new).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     ids = small_or_shuffled(spans.select("id"), BROADCAST_IDS)
