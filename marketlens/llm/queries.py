@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.decontamination import decontaminate
 from marketlens.llm.language_id import identify_languages
 from marketlens.llm.license_scan import scan_licenses
+from marketlens.llm.line_dedup import remove_repeated_lines
 from marketlens.llm.packing import pack
 from marketlens.llm.quality_ranking import rank_quality
 from marketlens.llm.quality_rules import quality_rules
@@ -116,3 +117,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = remove_repeats(table(spark, sf_dir, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without lines that an earlier document holds."""
+    found = remove_repeated_lines(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
