@@ -38,5 +38,4 @@ def exact_money_sum(amount: Column | str) -> Column:
     NULL amounts are ignored, and so are non-finite ones (NaN, infinity), which
     have no exact value; the sum is NULL only when no amount is usable.
     """
-    scaled = F.round(as_column(amount) * MONEY_SCALE).try_cast("long")
-    return F.sum(scaled) / F.lit(float(MONEY_SCALE))
+    return F.sum(money_units(amount)).cast("double") / F.lit(float(MONEY_SCALE))

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import diagnostics, growth, marts, quality, reports, typed
+from marketlens.operators import diagnostics, drivers, growth, lifecycle, marts, quality, reports, stock, typed
 from marketlens.operators.reporting import ReportingLayer, reporting_layer
 from marketlens.operators.typed import TypedLayer, typed_layer
 from marketlens.plans import layers
@@ -382,3 +382,40 @@ def monetisation_per_listing_month(spark: SparkSession, feeds_dir: str) -> DataF
 def dealer_value_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
     t = typed_tables(spark, feeds_dir)
     return diagnostics.dealer_value_risk(t.dim_dealer, t.fact_revenue, end_month="2024-12")
+
+
+def lifecycle_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = typed_tables(spark, feeds_dir)
+    return lifecycle.lifecycle_cohorts(t.fact_search, t.fact_contact, t.fact_sale, t.fact_revenue)
+
+
+def billing_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = typed_tables(spark, feeds_dir)
+    return lifecycle.billing_gaps(t.fact_contact, t.fact_sale, t.fact_revenue)
+
+
+def conversion_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    r = reporting_tables(spark, feeds_dir)
+    return drivers.conversion_drivers(r.agg_funnel_month, r.agg_listing_month)
+
+
+def growth_leakage_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Changes of funnel volumes by user, seller and tier, and of revenue by stream, dealer and listing segment."""
+    r = reporting_tables(spark, feeds_dir)
+    revenue = ["revenue_eur"]
+    return (
+        drivers.change_drivers(r.agg_funnel_month, ["searches", "contacts", "sales"], drivers.FUNNEL_DRIVERS)
+        .unionByName(drivers.change_drivers(r.agg_revenue_stream_month, revenue, ["revenue_stream"]))
+        .unionByName(drivers.change_drivers(r.agg_dealer_month, revenue, ["dealer_tier", "dealer_geo"]))
+        .unionByName(drivers.change_drivers(r.agg_listing_month, revenue, ["make", "price_position_bucket"]))
+    )
+
+
+def supply_demand_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    r = reporting_tables(spark, feeds_dir)
+    return stock.supply_demand_month(r.dim_listing, r.agg_listing_month)
+
+
+def listing_actions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = typed_tables(spark, feeds_dir)
+    return stock.listing_actions(t.dim_listing, t.fact_search, t.fact_contact)

@@ -18,7 +18,7 @@ from marketlens.operators import marts, typed
 from marketlens.plans.tables import TableStore
 from marketlens.sources.csv_options import CSV_READ_OPTIONS
 from marketlens.sources.schemas import RAW_SCHEMAS
-from marketlens.streaming.incremental import fold_sums
+from marketlens.streaming.incremental import fold_sums, refuse_new_checkpoint
 
 CELLS = "funnel_cells"
 MEASURES = ("searches", "contacts", "sales")
@@ -78,6 +78,7 @@ def run_funnel_stream(
     available_now: bool = True,
 ):
     """Start (or resume from ``checkpoint_dir``) the incremental funnel; returns the query."""
+    refuse_new_checkpoint(store, CELLS, checkpoint_dir)
     tag = F.lit
     events = (
         _stream(spark, searches_dir, "searches", fmt, files_per_trigger)

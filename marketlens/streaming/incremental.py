@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.plans.tables import TableStore
+from marketlens.sources import fs
 
 
 def batch_version(batch_id: int) -> str:
@@ -23,7 +24,11 @@ def batch_version(batch_id: int) -> str:
 
 def fold_sums(store: TableStore, name: str, delta: DataFrame, keys: Sequence[str],
               measures: Sequence[str], batch_id: int) -> None:
-    """Store totals(batch_id) = totals(previous) + delta, summed per key (NULL keys included)."""
+    """Store totals(batch_id) = totals(previous) + delta, summed per key (NULL keys included).
+
+    A checkpoint and its totals belong together: batch numbers start again with a new checkpoint, so its
+    batches would look like repeats of those that are stored. `refuse_new_checkpoint` guards against that.
+    """
     version = batch_version(batch_id)
     if store.is_committed(name, version):
         return
@@ -35,5 +40,12 @@ def fold_sums(store: TableStore, name: str, delta: DataFrame, keys: Sequence[str
     store.write(totals, name, version)
 
 
+def refuse_new_checkpoint(store: TableStore, name: str, checkpoint_dir: str) -> None:
+    """Raise if totals are stored but the checkpoint that goes with them has no finished batch."""
+    if store.exists(name) and not fs.glob(store.spark, f"{checkpoint_dir.rstrip('/')}/offsets/*"):
+        raise ValueError(f"{store.root} already holds {name!r} of another checkpoint than {checkpoint_dir}; "
+                         "start a new stream with an empty store")
+
+
 def latest(store: TableStore, name: str) -> DataFrame:
     return store.read(name)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import month_key, parse_date
-from marketlens.functions.metrics import MONEY_SCALE
+from marketlens.functions.metrics import MONEY_SCALE, money_units
 from marketlens.plans.tables import TableStore
 from marketlens.sources.csv_options import CSV_READ_OPTIONS
 from marketlens.sources.schemas import RAW_SCHEMAS
-from marketlens.streaming.incremental import fold_sums
+from marketlens.streaming.incremental import fold_sums, refuse_new_checkpoint
 
 TOTALS = "revenue_stream_totals"
 KEYS = ("month_key", "revenue_stream")
@@ -23,10 +23,9 @@ KEYS = ("month_key", "revenue_stream")
 
 def revenue_deltas(charges: DataFrame) -> DataFrame:
     """Per (month, stream): scaled amount sum and number of non-NULL amounts."""
-    scaled = F.round(F.col("amount_eur") * MONEY_SCALE).try_cast("long")
     return charges.select(
         month_key(parse_date("revenue_date")).alias("month_key"), "revenue_stream",
-        scaled.alias("scaled"),
+        money_units("amount_eur").alias("scaled"),
     ).groupBy(*KEYS).agg(F.sum("scaled").alias("scaled"), F.count("scaled").alias("amounts"))
 
 
@@ -34,7 +33,7 @@ def revenue_mart(totals: DataFrame) -> DataFrame:
     """The revenue-stream mart from stored totals (NULL revenue when no amount was present)."""
     return totals.select(
         *KEYS,
-        F.when(F.col("amounts") > 0, F.col("scaled") / F.lit(float(MONEY_SCALE))).alias("revenue_eur"),
+        F.when(F.col("amounts") > 0, F.col("scaled").cast("double") / F.lit(float(MONEY_SCALE))).alias("revenue_eur"),
     )
 
 
@@ -42,6 +41,7 @@ def run_revenue_stream(spark: SparkSession, charges_dir: str, store: TableStore,
                        fmt: str = "parquet", files_per_trigger: int | None = None,
                        available_now: bool = True):
     """Start (or resume from ``checkpoint_dir``) the incremental revenue mart; returns the query."""
+    refuse_new_checkpoint(store, TOTALS, checkpoint_dir)
     reader = spark.readStream.schema(RAW_SCHEMAS["revenue"]).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)

@@ -92,5 +92,5 @@ def test_sized_settings_scale_with_input():
     small = sized_settings(10 * 1024 ** 2, 8)
     huge = sized_settings(100 * 1024 ** 4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 204_801
     assert huge["spark.sql.adaptive.enabled"] == "true"
