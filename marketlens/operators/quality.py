@@ -22,6 +22,13 @@ from marketlens.sources.schemas import FEED_KEYS
 
 RULE_COLUMNS = ("rule", "rows_checked", "violations")
 
+# Rules that the publication gate weighs.
+GATE_RULES = (
+    "orphan_contacts", "orphan_sales", "blank_revenue_stream", "funnel_stage_order", "funnel_s2c_range", "funnel_c2s_range",
+    "listing_revenue_nonnegative", "listing_photo_bucket_present", "listing_price_bucket_allowed",
+    "dealer_listings_cover_sales", "dealer_rev_per_listing_nonnegative", "reconcile_revenue",
+)
+
 
 def rule_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One aggregate over ``df`` counting each rule's violating rows, as long rows."""

@@ -230,18 +230,23 @@ def dealer_tier_lookup(df: DataFrame, dealers: DataFrame | None = None) -> DataF
     return df.join(dealers.select("dealer_id", "dealer_tier"), "dealer_id", "left")
 
 
-def pricing_elasticity(listing: DataFrame, dealers: DataFrame, scope: Scope = ALL) -> DataFrame:
-    """Contact-to-sale conversion by dealer tier and price bucket (a proxy; no regression)."""
+def pricing_elasticity(listing: DataFrame, dealers: DataFrame | None, scope: Scope = ALL) -> DataFrame:
+    """Contact-to-sale conversion by dealer tier and price bucket (a proxy; no regression).
+
+    Listings without a known dealer and tier are left out. Where there is no dealer table at all, every
+    listing's tier is 'unknown'.
+    """
     scoped = apply_scope(listing, scope, PRICING_FILTERS)
+    measures = ["contacts", "sales", "contact_to_sale_rate"]
+    if dealers is None:
+        return metric_query(dealer_tier_lookup(scoped), ["dealer_tier", "price_position_bucket"], measures)
     # Aggregate to the dealer before the join so each dealer reaches it once per bucket.
     per_dealer = scoped.where(F.col("dealer_id").isNotNull()).groupBy(
         "dealer_id", "price_position_bucket"
     ).agg(_sum("contacts"), _sum("sales"))
     tiered = per_dealer.join(dealers.select("dealer_id", "dealer_tier"), "dealer_id")
     return metric_query(
-        tiered, ["dealer_tier", "price_position_bucket"],
-        ["contacts", "sales", "contact_to_sale_rate"],
-    )
+        tiered, ["dealer_tier", "price_position_bucket"], measures)
 
 
 # Revenue page -----------------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import quality
+from marketlens.operators.typed import TypedLayer
 from marketlens.plans.layers import (
     gold_build,
     raw_from_store,
@@ -33,6 +34,7 @@ from marketlens.plans.tables import TableStore
 from marketlens.sources import fs
 from marketlens.sources.csv_feeds import bronze_ingest
 from marketlens.sources.exports import gold_export
+from marketlens.sources.feeds import RawFeeds
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +67,12 @@ class RunLog:
 def gate_rules(raw_store: TableStore, typed_store: TableStore, gold_store: TableStore, version: str,
                warn_only: tuple[str, ...] = ()) -> DataFrame:
     """Every data-quality rule over one version of the stored tables, plus the 'publish' verdict row."""
-    raw = raw_from_store(raw_store, version)
-    t = typed_from_store(typed_store, version)
-    g = reporting_from_store(gold_store, version)
+    return gate_over(raw_from_store(raw_store, version), typed_from_store(typed_store, version),
+                     reporting_from_store(gold_store, version), warn_only)
+
+
+def gate_over(raw: RawFeeds, t: TypedLayer, g: Mapping[str, DataFrame], warn_only: tuple[str, ...] = ()) -> DataFrame:
+    """Every data-quality rule over built tables, plus the 'publish' verdict row."""
     return quality.publish_gate(
         [
             quality.orphan_contacts(raw.contacts, raw.searches),
@@ -91,6 +96,26 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
     'blocked'; when its file has arrived, the same run goes on.
     """
     root = root.rstrip("/")
+    statuses = build_and_validate(spark, inbound_dir, root, as_of, run_id, warn_only)
+    if "validate" not in statuses:
+        return _report(spark, statuses)
+    runs = RunLog(spark, root, run_id)
+    export = runs.status("export")
+    if export is None:
+        if statuses["validate"] == "passed":
+            tables = reporting_from_store(TableStore(spark, f"{root}/reporting"), run_id)
+            export = publish(spark, tables, f"{root}/exports", run_id)
+        else:
+            export = "blocked"
+        if export != "failed":
+            runs.record("export", export)
+    statuses["export"] = export
+    return _report(spark, statuses)
+
+
+def build_and_validate(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.date, run_id: str,
+                       warn_only: tuple[str, ...] = ()) -> dict[str, str]:
+    """All stages of a run up to the validation gate; each stage's status as far as the run got."""
     raw_store, typed_store, gold_store = (TableStore(spark, f"{root}/{layer}")
                                           for layer in ("raw", "typed", "reporting"))
     runs = RunLog(spark, root, run_id)
@@ -101,7 +126,7 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
         absent = [r["feed"] for r in loads.collect() if r["status"] != "loaded"]
         if absent:
             log.error("refresh %s waits for feeds: %s; nothing is published", run_id, ", ".join(absent))
-            return _report(spark, {"ingest": "incomplete"})
+            return {"ingest": "incomplete"}
         runs.record("ingest", "done")
     statuses["ingest"] = "done"
 
@@ -126,17 +151,7 @@ def daily_refresh(spark: SparkSession, inbound_dir: str, root: str, as_of: dt.da
             log.error("RED FLAG: refresh %s failed the validation gate; nothing is published", run_id)
         runs.record("validate", verdict)
     statuses["validate"] = verdict
-
-    export = runs.status("export")
-    if export is None:
-        if verdict == "passed":
-            export = publish(spark, reporting_from_store(gold_store, run_id), f"{root}/exports", run_id)
-        else:
-            export = "blocked"
-        if export != "failed":
-            runs.record("export", export)
-    statuses["export"] = export
-    return _report(spark, statuses)
+    return statuses
 
 
 def publish(spark: SparkSession, tables: Mapping[str, DataFrame], exports_dir: str, run_id: str) -> str:

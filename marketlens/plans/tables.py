@@ -135,6 +135,14 @@ class TableStore:
         # Partition columns come back last; restore the written order and types.
         return self.spark.read.schema(schema).format(self.fmt).load(path).select(*schema.fieldNames())
 
+    def read_all(self, name: str) -> DataFrame | None:
+        """The rows of all committed versions together, in one scan; None if there are none."""
+        markers = fs.glob(self.spark, f"{self.root}/{name}/version=*/attempt=*/{MARKER}")
+        if not markers:
+            return None
+        paths = [marker.rsplit("/", 1)[0] for marker in markers]
+        return self.spark.read.schema(self.schema(paths[0])).format(self.fmt).load(paths)
+
     def exists(self, name: str) -> bool:
         return self.committed_path(name) is not None
 

@@ -8,8 +8,17 @@ partitions; UTC keeps month keys independent of the cluster's zone.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
+# Tables that a job works on at the same time, so that small ones don't leave the cluster idle.
+TABLES_AT_ONCE = 4
+
 RECOMMENDED_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -66,3 +75,9 @@ def reliable_checkpoint(df):
     """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder."""
     checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def side_by_side(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``work`` done for independent items, a few at a time; results in the items' order."""
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return list(pool.map(work, items))

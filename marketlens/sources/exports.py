@@ -10,11 +10,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import side_by_side
 from marketlens.sources import fs
 from marketlens.sources.csv_options import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from marketlens.sources.schemas import REPORTING_DDL
@@ -83,18 +85,17 @@ def gold_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: st
     With ``resume``, tables that an earlier, stopped call exported into ``folder``
     are kept and count as exported: a file has its final name only when complete.
     """
-    report = []
-    for name, df in tables.items():
+
+    def export(name: str) -> tuple[str, str, int | None]:
         try:
             if resume and fs.exists(spark, f"{folder.rstrip('/')}/{name}.csv"):
-                rows = df.count()
-            else:
-                rows = csv_export(df, folder, name, single_file)
-            report.append((name, "exported", rows))
+                return name, "exported", tables[name].count()
+            return name, "exported", csv_export(tables[name], folder, name, single_file)
         except Exception as exc:
             log.error("export of %s failed: %s", name, exc)
-            report.append((name, "failed", None))
-    return spark.createDataFrame(report, EXPORT_SCHEMA)
+            return name, "failed", None
+
+    return spark.createDataFrame(side_by_side(export, tables), EXPORT_SCHEMA)
 
 
 def read_export(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
@@ -116,9 +117,33 @@ def gold_load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         elif name in REQUIRED_EXPORTS:
             log.error("required export %s is missing from %s", name, folder)
             loaded[name] = spark.createDataFrame([], REPORTING_DDL[name])
+        else:
+            log.warning("optional export %s is missing from %s; reports do without it", name, folder)
     return loaded
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of each table: its type, the table's rows, how many are filled, and the sum of its numbers.
+
+    Every table is read once, by one aggregate over all of its columns.
+    """
+    parts = []
+    for name, table in tables.items():
+        fields = table.schema.fields
+        numbers = {f.name for f in fields if isinstance(f.dataType, T.NumericType)}
+        counted = table.agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count(f.name).alias(f"filled_{i}") for i, f in enumerate(fields)],
+            *[F.sum(f.name).cast("double").alias(f"total_{i}") for i, f in enumerate(fields) if f.name in numbers])
+        columns = F.explode(F.array(*[
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col("rows"),
+                F.col(f"filled_{i}").alias("filled"),
+                (F.col(f"total_{i}") if f.name in numbers else F.lit(None).cast("double")).alias("total"))
+            for i, f in enumerate(fields)]))
+        parts.append(counted.select(F.lit(name).alias("table_name"), columns.alias("c")).select("table_name", "c.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each expected export as 'ok' (has rows), 'empty' (header only) or 'missing'."""
     report = []
