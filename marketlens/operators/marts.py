@@ -94,15 +94,12 @@ def agg_funnel_month(
     rates may exceed 1. ``keep_unanchored`` keeps cells without searches and
     ``null_safe`` keeps later stages in NULL-keyed cells.
     """
-    events = funnel_events(fact_search, fact_contact, fact_sale)
-    # 1. Collapse repeated (month, user, listing) events map-side before any join.
-    per_user_listing = _sum_stages(events, ["month_key", "user_id", "listing_id"])
-    # 2. Replace the user by its segment and collapse users away.
+    # 1. Replace the user by its segment. Events of one user and listing in a month are too few to be worth merging
+    # first, so they are shuffled once; adaptive execution splits a user with very many.
     users = dim_user.select("user_id", "geo", "device", "user_type")
-    per_segment_listing = _sum_stages(
-        per_user_listing.join(users, "user_id", "left"),
-        ["month_key", "geo", "device", "user_type", "listing_id"],
-    )
+    with_user = funnel_events(fact_search, fact_contact, fact_sale).join(users, "user_id", "left")
+    # 2. Collapse users away: a listing that very many people view reaches the next join as a few rows.
+    per_segment_listing = _sum_stages(with_user, ["month_key", "geo", "device", "user_type", "listing_id"])
     # 3. Replace the listing by its seller type and dealer tier.
     with_listing = per_segment_listing.join(
         listing_segments(dim_listing, dim_dealer), "listing_id", "left"

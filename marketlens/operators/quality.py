@@ -180,32 +180,22 @@ def freshness(facts: Mapping[str, tuple[DataFrame, str]], as_of: dt.date, max_la
 def key_counts(df: DataFrame, key: str, table: str) -> DataFrame:
     """Repeated-key profile of one table (see ``key_uniqueness``).
 
-    Only the key is shuffled for every row. Full rows are compared only for keys
-    that occur more than once: those rows are found with a semi join and
-    collapsed to distinct versions, so copies of one row are merged map-side and
-    a key held by many rows is spread by the hash of whole rows.
+    Rows are compared by two hashes that together tell all versions apart, so free text is never shuffled. Copies
+    of one row are merged before the shuffle, and so are the versions of one key.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.where(F.col("n") > 1).select(key)
-    versions = (
-        df.join(repeated, df[key].eqNullSafe(repeated[key]), "left_semi")
-        .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy(key).agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
-    )
-    key_side = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("rows"),
+    absent = [F.col(c).isNull() for c in df.columns]
+    digest = [F.xxhash64(F.lit(seed), *df.columns, *absent).alias(f"_digest{seed}") for seed in (1, 2)]
+    versions = df.select(F.col(key).alias("_key"), *digest).groupBy("_key", "_digest1", "_digest2").agg(F.count(F.lit(1)).alias("copies"))
+    per_key = versions.groupBy("_key").agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("n"))
+    extra = F.sum(F.col("n") - F.col("versions"))
+    return per_key.agg(
+        F.lit(table).alias("table_name"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
-    )
-    row_side = versions.select(F.struct(
-        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0).cast("long")).alias("identical_extra"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("extra_rows"),
+        F.coalesce(extra, F.lit(0)).alias("identical_extra_rows"),
         F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
-    )).scalar()
-    return key_side.select(
-        F.lit(table).alias("table_name"), "rows", "distinct_keys", "repeated_keys",
-        (F.col("rows") - F.col("distinct_keys")).alias("extra_rows"),
-        row_side.getField("identical_extra").alias("identical_extra_rows"),
-        row_side.getField("conflicting_keys").alias("conflicting_keys"),
     )
 
 

@@ -270,18 +270,25 @@ def pivot_column_names(values: Sequence[str]) -> list[str]:
     return names
 
 
+MOST_STREAMS = 1000
+
+
 def revenue_pivot(streams: DataFrame, scope: Scope = ALL, streams_order: Sequence[str] | None = None) -> DataFrame:
     """Month x stream matrix of revenue, gaps 0.0, in month order.
 
     NULL months and NULL streams are left out. Columns follow ``streams_order``
-    or, by default, the sorted distinct stream values (a short category list that
-    Spark gathers first, as ``pivot`` does).
+    or, by default, the sorted distinct stream values. These are gathered first, as
+    ``pivot`` does; more than ``MOST_STREAMS`` raise an error, as a table can't have
+    a column for each.
     """
     scoped = apply_scope(streams, scope, ()).where(
         F.col("month_key").isNotNull() & F.col("revenue_stream").isNotNull()
     )
     if streams_order is None:
-        streams_order = [r[0] for r in scoped.select("revenue_stream").distinct().orderBy("revenue_stream").collect()]
+        found = scoped.select("revenue_stream").distinct().orderBy("revenue_stream").limit(MOST_STREAMS + 1).collect()
+        if len(found) > MOST_STREAMS:
+            raise ValueError(f"more than {MOST_STREAMS} revenue streams; choose some with streams_order")
+        streams_order = [r[0] for r in found]
     names = pivot_column_names(streams_order)
     cells = [
         F.coalesce(exact_money_sum(F.when(F.col("revenue_stream") == v, F.col("revenue_eur"))), F.lit(0.0)).alias(n)

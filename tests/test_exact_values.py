@@ -3,7 +3,7 @@
 import pytest
 
 from marketlens.functions import parse_date
-from marketlens.operators import diagnostics, quality
+from marketlens.operators import diagnostics, quality, reports
 from marketlens.sources import csv_feeds
 
 
@@ -77,3 +77,23 @@ def test_dealers_by_value_and_risk(spark):
     got = [tuple(r) for r in diagnostics.dealer_value_risk(dealers, revenue, "2024-12").collect()]
     assert got == [("a", "low", 0.3, 0.6, -0.3, -0.5, 1, 2), ("c", "mid", 0.3, 0.0, 0.3, None, 2, 4),
                    ("b", None, 0.0, 5.0, -5.0, -1.0, 3, 1), ("d", "mid", 0.0, 0.0, 0.0, None, 4, 3)]
+
+
+def test_key_profile_tells_copies_from_versions(spark):
+    rows = [("a", "x", None), ("a", "x", None), ("a", None, "x"), ("b", "x", "y"), ("b", "x", "y"), (None, "", ""), (None, None, ""), ("c", "x", "y")]
+    got = quality.key_counts(spark.createDataFrame(rows, "k string, p string, q string"), "k", "t").first()
+    # a: two copies and another version; b: a copy; the missing key: two versions
+    assert tuple(got) == ("t", 8, 4, 3, 4, 2, 2)
+
+
+def test_revenue_pivot_has_a_column_for_each_stream(spark, monkeypatch):
+    rows = [("2024-02", "fee", 2.0), ("2024-01", "fee", 1.1), ("2024-01", "Fee", 0.5), ("2024-02", " ", -3.0), (None, "fee", 9.0), ("2024-01", None, 9.0)]
+    streams = spark.createDataFrame(rows, "month_key string, revenue_stream string, revenue_eur double")
+    got = reports.revenue_pivot(streams)
+    assert got.columns == ["month_key", "(blank)", "Fee", "fee #2"]
+    assert [tuple(r) for r in got.collect()] == [("2024-01", 0.0, 0.5, 1.1), ("2024-02", -3.0, 0.0, 2.0)]
+    chosen = reports.revenue_pivot(streams, streams_order=["fee"])
+    assert [tuple(r) for r in chosen.collect()] == [("2024-01", 1.1), ("2024-02", 2.0)]
+    monkeypatch.setattr(reports, "MOST_STREAMS", 2)
+    with pytest.raises(ValueError, match="streams_order"):
+        reports.revenue_pivot(streams)

@@ -94,3 +94,29 @@ def test_sized_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(huge["spark.sql.shuffle.partitions"]) == 204_801
     assert huge["spark.sql.adaptive.enabled"] == "true"
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Plans as for tables that are too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_funnel_shuffles_events_once_before_users_are_joined(spark, sf0001, no_broadcasts):
+    plan = physical(jobs.agg_funnel_month(spark, sf0001))
+    events = plan[:plan.index("Union")]
+    joined = events.rindex("SortMergeJoin")  # the join next to the events: their users
+    assert "user_id" in events[joined:].split("\n")[0]
+    assert events[joined:].count("Exchange") == 1 and "HashAggregate" not in events[joined:]
+
+
+def test_key_uniqueness_shuffles_no_text(spark, sf0001, no_broadcasts):
+    plan = physical(jobs.key_uniqueness(spark, sf0001))
+    assert "Join" not in plan and "Exchange" in plan
+    assert not [line for line in plan.split("\n") if "Exchange" in line and "search_intent" in line]
+    aggregates = [line for line in plan.split("\n") if "HashAggregate" in line]
+    assert aggregates and not [line for line in aggregates if re.search(r"keys=\[[^\]]*(search_intent|lead_channel)", line)]
