@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,25 +31,27 @@ class PrefixCounter(Encoder):
     def __init__(self, path: str):
         super().__init__(path)
         self.ranks, self.merge, self.apart = byte_ranks(path), merge_piece(path), {}
-        self.longest = max(map(len, self.ranks))
+        self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte, longest first
+        for token in self.ranks:
+            self.endings.add_word(token.decode("latin-1"), token)
+        self.endings.make_automaton()
 
     def learn(self, piece: bytes) -> bytes | list[int]:
         """Tokens of piece[:1], piece[:2], ... piece, as bytes if they are small enough."""
         ranks, apart, n = self.ranks, self.apart, len(piece)
         counts, last = [0] * (n + 1), [b""] * (n + 1)
-        for stop in range(1, n + 1):
-            for start in range(max(0, stop - self.longest), stop):
-                token = piece[start:stop]
-                if token not in ranks:
+        for end, token in self.endings.iter(piece.decode("latin-1")):
+            stop = end + 1
+            if counts[stop]:
+                continue
+            start = stop - len(token)
+            if start:
+                pair = (last[start], token)
+                if pair not in apart:
+                    apart[pair] = self.merge(pair[0] + token) == [ranks[pair[0]], ranks[token]]
+                if not apart[pair]:
                     continue
-                if start:
-                    pair = (last[start], token)
-                    if pair not in apart:
-                        apart[pair] = self.merge(pair[0] + token) == [ranks[pair[0]], ranks[token]]
-                    if not apart[pair]:
-                        continue
-                counts[stop], last[stop] = counts[start] + 1, token
-                break
+            counts[stop], last[stop] = counts[start] + 1, token
         if piece in _LONG_CONTRACTIONS:
             counts[2] = 2
         return bytes(counts[1:]) if max(counts) < 256 else counts[1:]

@@ -2,14 +2,15 @@
 
 Byte-level BPE splits a text by a pattern and encodes each piece on its own. Here the pieces of a whole
 block of documents are found at once, and each distinct piece is encoded once and remembered. Documents
-with characters whose class isn't covered below, or with what may be a special string, go through the
-library whole.
+with rare kinds of white space, characters that are new to Unicode or what may be a special string go
+through the library whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,9 +24,9 @@ from marketlens.llm.words import Block, prefix_hashes, span_hashes
 #: Classes of the split pattern: letters, digits, white space, anything else; and bytes that continue a character.
 _LETTER, _DIGIT, _SPACE, _OTHER, _REST, _RARE = range(6)
 _KIND = np.full(256, _RARE, np.uint8)
-_KIND[0x21:0x7F], _KIND[0x80:0xC0], _KIND[0xE2] = _OTHER, _REST, _OTHER
+_KIND[0x21:0x7F], _KIND[0x80:0xC0] = _OTHER, _REST
 _KIND[0x30:0x3A], _KIND[[0x09, 0x0A, 0x0D, 0x20]] = _DIGIT, _SPACE
-_KIND[0x41:0x5B] = _KIND[0x61:0x7B] = _KIND[0xC3:0xC9] = _LETTER
+_KIND[0x41:0x5B] = _KIND[0x61:0x7B] = _LETTER
 #: Distinct pieces remembered by each Python worker before it starts afresh.
 REMEMBERED = 250_000
 
@@ -35,6 +36,21 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """Class of every character of up to three bytes.
+
+    Only characters that old and new versions of Unicode class alike count; the others are rare, as the
+    library may know another version.
+    """
+
+    def kind(char: str) -> int:
+        old, new = unicodedata.ucd_3_2_0.category(char)[0], unicodedata.category(char)[0]
+        return _RARE if old != new or new in "ZC" else _LETTER if new == "L" else _DIGIT if new == "N" else _OTHER
+
+    return np.array([kind(chr(code)) for code in range(1 << 16)], np.uint8)
+
+
 @lru_cache(maxsize=2)
 def byte_ranks(path: str) -> dict[bytes, int]:
     """The file's vocabulary as byte strings. It writes bytes that don't print as characters from U+0100 on."""
@@ -75,8 +91,10 @@ def split(block: Block) -> Pieces:
         none = np.zeros(0, np.int64)
         return Pieces(none, none, np.zeros(block.rows + 1, np.int64), np.zeros(block.rows, bool))
     kind, after, second = _KIND[data], np.append(data[1:], 0), np.append(data[2:], [0, 0])[:n]
-    rare = (kind == _RARE) | ((data == 0xC3) & ((after == 0x97) | (after == 0xB7))) | ((data == 0x3C) & (after == 0x7C))
-    rare |= (data == 0xE2) & ((after != 0x80) | (second < 0x90) | (second > 0xA7))
+    two, three = np.flatnonzero((data >= 0xC0) & (data < 0xE0)), np.flatnonzero((data >= 0xE0) & (data < 0xF0))
+    kind[two] = character_kinds()[(data[two] & 0x1F).astype(int) << 6 | after[two] & 0x3F]
+    kind[three] = character_kinds()[(data[three] & 0x0F).astype(int) << 12 | (after[three] & 0x3F).astype(int) << 6 | second[three] & 0x3F]
+    rare = (kind == _RARE) | ((data == 0x3C) & (after == 0x7C))
     for _ in range(2):
         rest = np.flatnonzero(kind == _REST)
         kind[rest] = kind[rest - 1]
