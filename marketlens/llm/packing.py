@@ -3,7 +3,8 @@
 A document is its token ids and an end id. Whole capacities are cut off first. The rest, of length r,
 belongs to class k = capacity // r, and k documents of class k share a sequence, whatever else comes;
 no bin is ever searched, so each worker packs its own partition alone. The room that a full bin leaves
-is filled by cutting a later document of class 1, which would waste most on its own.
+is filled by cutting a later document into it: one of class 1, which would waste most on its own, or any
+document once more than `OPEN_BINS` bins have room.
 
 When a partition ends, its waiting documents fill the remaining room and then new sequences; the last
 tokens go to sequences whose lengths are powers of two, which need no padding. Null texts are empty
@@ -24,6 +25,7 @@ from marketlens.llm.words import blocks
 
 CAPACITY = 1024
 END_ID = 0
+OPEN_BINS = 4
 _FIELDS = "start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -68,7 +70,7 @@ class Packer:
         if whole == size:
             return
         rest = (document, whole, ids[4 * whole :], size)
-        if size - whole > self.capacity // 2 and self.room:
+        if len(self.room) > OPEN_BINS or size - whole > self.capacity // 2 and self.room:
             rest = self.fill(rest)
             if rest is None:
                 return
