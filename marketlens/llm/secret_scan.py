@@ -4,14 +4,17 @@ Three patterns find assigned credentials, access keys and long hex strings. Beyo
 string that mixes letters and digits is judged by the Shannon entropy of a window that slides over it.
 Moving the window by one character changes the counts of two characters, so the entropy is updated
 from these two counts alone. Each character class has its own threshold. Well-known harmless parts are cut
-out first, and what is left of the string is judged.
+out first, and what is left of the string is judged. Long strings are judged in overlapping pieces, and
+matches are gathered in groups, so the work for a text grows with its length.
 
 Spans are counted in characters, the end exclusive. Null texts count as empty. Every input row yields
-one row. The work for one text grows with the square of the number of its matches.
+one row. Only masking a text takes longer the more spans it has, by their number times its length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ PATTERNS = (
 #: Strings that the entropy rule looks at: long, from the alphabets of keys.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Characters of a long string that are judged together, and matches that are gathered together.
+PIECE, GROUP = 80, 256
 #: Character classes in order of size, and the least entropy in bits that marks a random window.
 CLASSES = ((r"^[0-9A-Fa-f-]+$", 3.1), (r"^([0-9A-Z_=-]+|[0-9a-z_=-]+)$", 3.6), (r"^.*$", 3.8))
 #: Harmless parts. Whole strings come first, so that no other pattern takes only a part of them.
@@ -37,22 +42,45 @@ MASK = "[SECRET]"
 _SPAN = "array<struct<start:int,stop:int,rank:int,kind:string,value:string>>"
 
 
+def _gathered(items: Column, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """Spans that `step` picks from items in order: from a number carried along and an item, it gives the number to
+    carry on, whether to pick, and the span.
+
+    Adding to an array copies it, so spans are added to an array of their group, and groups to the whole.
+    """
+    none = F.array().cast(_SPAN)
+
+    def add(state: Column, item: Column) -> Column:
+        carried, picked, span = step(state["at"], item)
+        return F.struct(carried.alias("at"), F.when(picked, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+
+    def grouped(all_items: Column) -> Column:
+        def add_group(state: Column, group: Column) -> Column:
+            part = F.slice(all_items, group * GROUP + 1, F.lit(GROUP))
+            inner = F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("found")), add)
+            one = F.transform(F.array(inner), lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], F.array(x["found"])).alias("found")))
+            return F.get(one, F.lit(0))
+
+        groups = F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / GROUP).cast("int"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+        return F.when(F.size(all_items) > 0, F.flatten(F.aggregate(groups, start, add_group, lambda state: state["found"]))).otherwise(none)
+
+    return F.get(F.transform(F.array(items), grouped), F.lit(0))  # bound to a variable, so that items are made once
+
+
 def _located(text: Column, pattern: str, group: int, least: int, rank: int, kind: str) -> Column:
     """Spans of all matches in order; the text between matches tells where each one starts."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), judged.alias("judged"))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column, Column]:
+        start = at + F.length(piece["gap"])
         stop = start + F.length(piece["match"])
         span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), piece["match"].alias("value"))
-        passed = F.length(piece["judged"]) >= least
-        return F.struct(F.coalesce(stop, start).alias("at"), F.when(passed, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+        return F.coalesce(stop, start), F.length(piece["judged"]) >= least, span
 
-    none = F.array().cast(_SPAN)
-    located = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), located).otherwise(none)
+    return F.when(text.rlike(pattern), _gathered(pieces, step)).otherwise(F.array().cast(_SPAN))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -82,8 +110,14 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - lowest / window
 
 
+def highest_entropy(value: Column) -> Column:
+    """Like `window_entropy`, for strings of any length: pieces overlap so far that each window lies in one."""
+    pieces = F.regexp_extract_all(value, F.lit(f"(?=(.{{{WINDOW},{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    return F.array_max(F.transform(pieces, lambda piece: window_entropy(piece)))
+
+
 def _random_looking(value: Column) -> Column:
-    entropy, least = window_entropy(value), F.lit(None)
+    entropy, least = highest_entropy(value), F.lit(None)
     for pattern, bits in reversed(CLASSES):
         least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
     return (F.length(value) >= WINDOW) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (entropy >= least)
@@ -98,10 +132,16 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     base = F.concat(*(_located(body, pattern, group, least, rank, kind) for rank, (kind, pattern, group, least) in enumerate(PATTERNS)))
     docs = docs.withColumn("base_spans", F.array_sort(base))
     long = _located(body, CANDIDATE, 0, WINDOW, len(PATTERNS), "entropy")
-    judged = F.transform(long, lambda x: F.struct(x.alias("span"), F.regexp_replace(x["value"], ALLOWED, "").alias("rest")))
+    # In order of their starts, longest first, a string lies within a pattern's span if one so far reaches its stop.
+    ordered = F.array_sort(F.transform(F.concat("base_spans", long), lambda x: F.struct(x["start"].alias("start"), (-x["stop"]).alias("before"), x["rank"].alias("rank"), x.alias("span"))))
+
+    def step(reached: Column, item: Column) -> tuple[Column, Column, Column]:
+        span, is_base = item["span"], item["rank"] < len(PATTERNS)
+        return F.when(is_base, F.greatest(reached, span["stop"])).otherwise(reached), ~is_base & (span["stop"] > reached), span
+
+    judged = F.transform(_gathered(ordered, step), lambda x: F.struct(x.alias("span"), F.regexp_replace(x["value"], ALLOWED, "").alias("rest")))
     drawn = F.transform(F.filter(judged, lambda x: _random_looking(x["rest"])), lambda x: x["span"])
-    new = F.filter(drawn, lambda x: ~F.exists("base_spans", lambda b: (b["start"] <= x["start"]) & (x["stop"] <= b["stop"])))
-    return docs.withColumn("spans", F.array_sort(F.concat("base_spans", new)))
+    return docs.withColumn("spans", F.array_sort(F.concat("base_spans", drawn)))
 
 
 def redacted(text: Column, spans: Column) -> Column:
