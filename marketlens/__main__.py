@@ -4,6 +4,8 @@
     python -m marketlens query agg_funnel_month --feeds /data/feeds --out /data/out/funnel
     python -m marketlens refresh --inbound /landing/2025-01-31 --root /warehouse/marketlens \\
         --as-of 2025-01-31 --run-id 20250131
+    python -m marketlens schedule --inbound /landing/2025-01-31 --root /warehouse/scheduled \\
+        --run-date 2025-01-31 --run-id 31
 
 On a cluster, ship the package with ``--py-files`` and submit this file:
 
@@ -52,6 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
     r.add_argument("--run-id", required=True)
     r.add_argument("--warn-only", nargs="*", default=[], help="rules that report but do not block")
+    c = sub.add_parser("schedule", help="run or resume one scheduled refresh, with its month-end step")
+    c.add_argument("--inbound", required=True, help="folder holding the <feed>.csv files")
+    c.add_argument("--root", required=True, help="folder of the stored layers, exports and archives")
+    c.add_argument("--run-date", required=True, type=dt.date.fromisoformat)
+    c.add_argument("--run-id", required=True, type=int, help="number of the run, larger than all before")
+    c.add_argument("--warn-only", nargs="*", default=[], help="rules that report but do not block")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -65,6 +73,13 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.show(50, truncate=False)
         return 0
+    if args.command == "schedule":
+        from marketlens.plans.schedule import scheduled_refresh
+
+        served = scheduled_refresh(spark, args.inbound, args.root, args.run_date, args.run_id, tuple(args.warn_only))
+        served.show(truncate=False)
+        rows = served.collect()
+        return 0 if rows and not any(r.delayed for r in rows) else 2
     from marketlens.plans.refresh import daily_refresh
 
     stages = daily_refresh(spark, args.inbound, args.root, args.as_of, args.run_id, tuple(args.warn_only))
