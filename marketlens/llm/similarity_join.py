@@ -8,8 +8,8 @@ tokens are put in. The join uses several orders at once:
    tokens, similar sets share SHARED tokens, so pairs that met less often are dropped. Where many meet,
    they form a family named by one of them, and no pairs are made.
 2. The prefixes under the other orders are intersected: who shares no token with the rest of a family under
-   one of them, or too few for the similarity asked, leaves it. Only the sets of those that remain are read in full, and two of them are compared
-   only if they share prefix tokens under every order.
+   one of them, or too few over all of them for the similarity asked, leaves it. Only the texts of those that
+   remain are read again, and two of them are compared only if they share prefix tokens under every order.
 3. A family's search walks from linked document to linked document and compares each with those not yet
    reached, so a group of copies costs few comparisons and yields one link per document, not all pairs.
    Large families are cut into blocks, and every two blocks meet in a task of their own.
@@ -36,8 +36,9 @@ SHINGLE = 5
 SIMILAR = 80
 #: A token found this often is common. The list of common tokens only orders tokens; its length changes no result.
 COMMON, COMMON_LISTED = 64, 1 << 18
-#: Orders under which prefixes are compared within a family, besides the first one.
-ORDERS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)
+#: Orders under which prefixes are compared within a family, besides the first one: by the token's rank, and from the
+#: highest rank down. A set has no token in both prefixes, so what it doesn't share in them adds up.
+ORDERS = (0, 0xFFFFFFFFFFFFFFFF)
 #: Prefix tokens that similar sets share under the first order, and how many sets at a token form pairs.
 SHARED, PAIRED = 4, 8
 #: Most sets of a block of a family, and most shingles of all its sets. One task compares two blocks.
@@ -146,33 +147,35 @@ def other_prefixes(row: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> Ite
     rank = np.arange(len(row)) - np.searchsorted(row, row)
     first = rank < prefix_length(size)[row]
     for order in ORDERS:
-        ranks = mix(hashes ^ np.uint64(order))
+        ranks = mix(hashes ^ np.uint64(0x2545F4914F6CDD1D)) ^ np.uint64(order)
         at = np.lexsort((ranks, row))[first]
         yield at, ranks[at], np.where(size > 0, prefix_length(size), 0)
 
 
 def wanted_sets(docs: DataFrame, wanted: np.ndarray, whole: bool) -> DataFrame:
-    """Sets whose digest may be in the filter `wanted`: size, digest, tokens.
+    """Sets whose digest may be in the filter `wanted`: size, digest, and one column to tell their tokens by.
 
-    `tokens` is the whole set as sorted 64-bit numbers or, to save room, the prefixes under the other
-    orders, each token as its rank there cut to 32 bits.
+    `text` is a text that has the set; it takes less than half the room of the set itself once compressed.
+    `prefixes` are the set's prefixes under the other orders, each token as its rank there cut to 32 bits.
     """
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out, seen = [], set()
+        sizes, digests, rows, prefixes, seen = [], [], [], [], set()
         for block in blocks(batch.column(0)):
             row, hashes = shingle_sets(block)
             size, digest = _digests(block.rows, row, hashes)
-            if whole:
-                parts = [(hashes, np.append(0, np.cumsum(size)))]
-            else:
+            chosen = _first_copies(np.where(passes(wanted, digest), size, 0), digest, seen)
+            sizes.append(size[chosen]), digests.append(digest[chosen]), rows.append(chosen + block.first)
+            if not whole:
                 parts = [((ranks >> np.uint64(32)).astype(np.uint32), np.append(0, np.cumsum(n))) for _, ranks, n in other_prefixes(row, hashes, size)]
-            for i in _first_copies(np.where(passes(wanted, digest), size, 0), digest, seen):
-                out.append((int(size[i]), int(digest[i].view(np.int64)), b"".join(tokens[at[i] : at[i + 1]].tobytes() for tokens, at in parts)))
-        size, digest, tokens = zip(*out) if out else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(size, pa.int64()), pa.array(digest, pa.int64()), pa.array(tokens, pa.binary())], ["size", "digest", "tokens"])
+                prefixes += [b"".join(tokens[at[i] : at[i + 1]].tobytes() for tokens, at in parts) for i in chosen]
+        told = batch.column(0).take(pa.array(np.concatenate(rows))) if whole else pa.array(prefixes, pa.binary())
+        columns = [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(digests).view(np.int64)), told]
+        return pa.RecordBatch.from_arrays(columns, ["size", "digest", "told"])
 
-    return map_texts(docs.select("text"), read, "size long, digest long, tokens binary").dropDuplicates(["size", "digest"])
+    name, kind = ("text", "string") if whole else ("prefixes", "binary")
+    found = map_texts(docs.select("text"), read, f"size long, digest long, told {kind}")
+    return found.withColumnRenamed("told", name).dropDuplicates(["size", "digest"])
 
 
 def most_unshared(size: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -181,32 +184,36 @@ def most_unshared(size: np.ndarray, least: np.ndarray) -> np.ndarray:
     return size - (SIMILAR * (size + other) + 99 + SIMILAR) // (100 + SIMILAR)
 
 
-def may_be_similar(group: np.ndarray, size: np.ndarray, prefixes: list[np.ndarray]) -> np.ndarray:
-    """Which sets can be similar to another one of their group, by the ranks of their prefix tokens under one order.
+def may_be_similar(group: np.ndarray, size: np.ndarray, prefixes: list[list[np.ndarray]]) -> np.ndarray:
+    """Which sets can be similar to another one of their group, by the ranks of their prefix tokens under each order.
 
     Up to the rank at which the first prefix of the group ends, all tokens of all its sets are known. A set that
-    already has more tokens there that no other set has than similarity allows can't be similar to any.
+    already has more tokens there, over all orders, that no other set has than similarity allows can't be similar
+    to any. Nor can one that shares no token under some order.
     """
     _, member = np.unique(group, return_inverse=True)
-    least, end = np.full(len(group), np.iinfo(np.int64).max), np.full(len(group), np.iinfo(np.uint32).max, np.uint32)
+    least = np.full(len(group), np.iinfo(np.int64).max)
     np.minimum.at(least, member, size)
-    np.minimum.at(end, member, np.array([x[-1] for x in prefixes], np.uint32))
-    owner, ranks = np.repeat(np.arange(len(group)), [len(x) for x in prefixes]), np.concatenate(prefixes)
-    _, several = repeated(group[owner], ranks.astype(np.uint64))
-    unshared = np.bincount(owner[~several & (ranks < end[member[owner]])], minlength=len(group))
-    return (np.bincount(owner[several], minlength=len(group)) > 0) & (unshared <= most_unshared(size, least[member]))
+    shares, unshared = np.ones(len(group), bool), np.zeros(len(group), np.int64)
+    for order in prefixes:
+        end = np.full(len(group), np.iinfo(np.uint32).max, np.uint32)
+        np.minimum.at(end, member, np.array([x[-1] for x in order], np.uint32))
+        owner, ranks = np.repeat(np.arange(len(group)), [len(x) for x in order]), np.concatenate(order)
+        _, several = repeated(group[owner], ranks.astype(np.uint64))
+        unshared += np.bincount(owner[~several & (ranks < end[member[owner]])], minlength=len(group))
+        shares &= np.bincount(owner[several], minlength=len(group)) > 0
+    return shares & (unshared <= most_unshared(size, least[member]))
 
 
 def sharing_all_orders(met: DataFrame) -> DataFrame:
-    """Rows of `met` that may be similar to another row of their group by their prefixes under every other order."""
+    """Rows of `met` that may be similar to another row of their group by their prefixes under all other orders."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "group", 4000):
-            group, size, kept = rows.column("group").to_numpy().view(np.uint64), rows.column("size").to_numpy(), np.ones(rows.num_rows, bool)
-            prefixes = [np.frombuffer(x.as_buffer(), np.uint32).reshape(len(ORDERS), -1) for x in rows.column("tokens")]
-            for i in range(len(ORDERS)):
-                kept &= may_be_similar(group, size, [x[i] for x in prefixes])
-            yield from rows.drop_columns("tokens").filter(pa.array(kept)).combine_chunks().to_batches()
+            prefixes = [np.frombuffer(x.as_buffer(), np.uint32).reshape(len(ORDERS), -1) for x in rows.column("prefixes")]
+            group, size = rows.column("group").to_numpy().view(np.uint64), rows.column("size").to_numpy()
+            kept = may_be_similar(group, size, [[x[i] for x in prefixes] for i in range(len(ORDERS))])
+            yield from rows.drop_columns("prefixes").filter(pa.array(kept)).combine_chunks().to_batches()
 
     kind = met.schema["name"].dataType.simpleString()
     return met.repartition("group").sortWithinPartitions("group").mapInArrow(run, f"group long, size long, digest long, name {kind}")
@@ -271,12 +278,23 @@ def in_blocks(members: DataFrame) -> DataFrame:
     return cut.select(F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "size", "digest", "name")
 
 
+def with_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (group, name, tokens) of rows with a text: its set as 64-bit numbers, a few texts at a time."""
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            row, hashes = shingle_sets(block)
+            starts = 8 * np.searchsorted(row, np.arange(block.rows + 1)).astype(np.int64)
+            tokens = pa.Array.from_buffers(pa.large_binary(), block.rows, [None, pa.py_buffer(starts), pa.py_buffer(hashes)])
+            own = batch.slice(block.first, block.rows)
+            yield pa.RecordBatch.from_arrays([own.column("group"), own.column("name"), tokens], ["group", "name", "tokens"])
+
+
 def compared(met: DataFrame) -> DataFrame:
     """Links (u, v) between the names of similar sets of one group."""
     kind = met.schema["name"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in grouped(batches, ["group"]):
+        for rows in grouped(with_tokens(batches), ["group"]):
             if rows.num_rows > 1:
                 name = rows.column("name")
                 pairs = list(Family([np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("tokens")]).links())
@@ -284,6 +302,7 @@ def compared(met: DataFrame) -> DataFrame:
                     u, v = (name.take(pa.array(x)) for x in zip(*pairs))
                     yield from pa.Table.from_arrays([u, v], ["u", "v"]).combine_chunks().to_batches()
 
+    met = met.select("group", "name", "text")
     return met.repartition("group").sortWithinPartitions("group").mapInArrow(run, f"u {kind}, v {kind}")
 
 
@@ -297,7 +316,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     classes = known.where("size > 0").groupBy("size", "digest").agg(F.min("id").alias("name"))
     groups = in_blocks(met.join(classes.where("name is not null"), ["size", "digest"]))
     prefixes = wanted_sets(read, hash_filter(met.select("digest")), whole=False)
-    left = saved(sharing_all_orders(groups.join(prefixes, ["size", "digest"]).select("group", "size", "digest", "name", "tokens")))
+    left = saved(sharing_all_orders(groups.join(prefixes, ["size", "digest"]).select("group", "size", "digest", "name", "prefixes")))
     sets = wanted_sets(read, hash_filter(left.select("digest")), whole=True)
     links = compared(left.join(sets, ["size", "digest"]))
     groups = components(links).withColumnsRenamed({"node": "name"})
