@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.llm.figures import base_figures
-from marketlens.llm.frames import map_texts, small_or_shuffled
+from marketlens.llm.frames import all_columns, map_texts, small_or_shuffled
 from marketlens.llm.words import Words, blocks, mix, words
 
 BUCKETS = 1 << 16
@@ -101,6 +102,5 @@ def quality_rules(
         return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, values), *batch.columns[1 : 1 + carry]], names)
 
     names = [id, *(part.split()[0] for part in _RESULT.split(", "))] + ["document"] * carry
-    read = docs.select(F.col(id), F.struct(*docs.columns).alias("document") if carry else F.col(text))
-    kept = f", document {read.schema['document'].dataType.simpleString()}" if carry else ""
-    return map_texts(read, judge, f"`{id}` {docs.schema[id].dataType.simpleString()}, {_RESULT}{kept}")
+    read = docs.select(F.col(id), F.struct(*all_columns(docs)).alias("document") if carry else F.col(text))
+    return map_texts(read, judge, StructType([read.schema[id], *StructType.fromDDL(_RESULT), *read.schema[1 : 1 + carry]]))
