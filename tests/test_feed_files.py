@@ -80,3 +80,19 @@ def test_large_amounts_keep_their_value(spark, scratch):
     revenue.run_revenue_stream(spark, f"{scratch}/in", store, f"{scratch}/ckpt").awaitTermination()
     with pytest.raises(ValueError, match="another checkpoint"):
         revenue.run_revenue_stream(spark, f"{scratch}/in", store, f"{scratch}/new")
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_a_feed_may_arrive_in_parts(spark, scratch, compression):
+    """A folder of parts is loaded, counted and moved aside as one file (rows made up for the test)."""
+    sent = dealers(spark).repartition(3)
+    exports.csv_export(sent, f"{scratch}/in", "dealers", single_file=False, compression=compression)
+    store = TableStore(spark, f"{scratch}/raw")
+    report = csv_feeds.bronze_ingest(spark, f"{scratch}/in", store, "v1", feeds=["dealers"]).collect()
+    assert [tuple(r) for r in report] == [("dealers", "loaded", 60, 60)]
+    assert rows(store.read("dealers")) == rows(sent)
+    files = {"dealers": [f"{scratch}/in/dealers.csv"]}
+    assert [tuple(r) for r in csv_feeds.feed_quarantine(spark, files).collect()] == [("dealers.csv", "dealers", 60, 0, False)]
+    write(f"{scratch}/in/dealers.csv/part-more.csv", DEALER_HEADER.replace("dealer_id,dealer_tier", "dealer_tier,dealer_id") + "\nsmall,d6,XA,1,1,1,1\n")
+    assert [tuple(r) for r in csv_feeds.feed_quarantine(spark, files).collect()] == [("dealers.csv", "dealers", 61, 0, True)]
+    assert not os.path.exists(f"{scratch}/in/dealers.csv")
