@@ -5,23 +5,28 @@ good one wins with the logistic of the difference of their strengths; the weight
 logistic loss over many such pairs. The threshold is the quantile of strengths that matches the share of
 bad documents, and scores are scaled so that it falls on a fixed value.
 
-The weights are fitted on a bounded sample of labelled rows; all documents are scored. Null texts count
-as empty. Every input row yields one row. If either label is missing from the sample, every score is 0.5.
+Every labelled document is learned from, whatever their number. They are dealt into groups that hold both classes, and
+in its group each one meets a few of the other class. The figures of all documents are stored once, for learning and
+scoring. Null texts count as empty. Every input row yields one row. If either label is missing, every score is 0.5.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.figures import base_figures, per_row
-from marketlens.llm.frames import map_texts
+from marketlens.llm.frames import map_texts, stored
 from marketlens.llm.words import Block, blocks, words
 
-#: Labelled rows that the weights are fitted on, and pairs drawn from them.
-SAMPLE, PAIRS = 20_000, 60_000
+#: Opponents that each document of the more frequent class meets at least, and pairs that few documents are drawn into.
+OPPONENTS, PAIRS = 3, 60_000
+#: Documents of the rarer class that a group has about, if there are as many, and of the other class at most, about.
+FEW, MANY = 1_000, 20_000
 #: Score that the quantile threshold is mapped to.
 THRESHOLD = 0.3
 
@@ -46,48 +51,103 @@ def features(block: Block) -> np.ndarray:
     return np.stack([*np.sqrt(np.minimum(shares, 1)), *extent, *np.minimum(shares, 1)], 1)
 
 
+def as_lists(x: np.ndarray) -> pa.Array:
+    return pa.array(list(x), pa.list_(pa.float64()))
+
+
+def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return values.flatten().to_numpy().reshape(len(values), -1)
+
+
+def total(rows: DataFrame, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of `work` over all feature rows; each task adds up its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [work(as_matrix(batch.column(0))) for batch in batches if batch.num_rows]
+        if parts:
+            yield pa.RecordBatch.from_arrays([as_lists(np.sum(parts, 0)[None])], ["part"])
+
+    return as_matrix(rows.select("x").mapInArrow(run, "part array<double>").toArrow().column(0)).sum(0)
+
+
+def meet(group: pa.Table, opponents: int) -> pa.Table:
+    """Good minus bad features of the pairs in a group. Every document is in a pair, if both classes are there."""
+    x, place = as_matrix(group.column("x")), group.column("place").to_numpy()
+    order = np.lexsort((*x.T, place))
+    x, good = x[order], group.column("good").to_numpy()[order]
+    draw = np.random.Generator(np.random.PCG64(1))
+    sides = [np.flatnonzero(good), np.flatnonzero(~good)]
+    pairs = max(map(len, sides)) if all(map(len, sides)) else 0
+    first, second = (np.concatenate([np.resize(draw.permutation(side), pairs) for _ in range(opponents)]) for side in sides)
+    return pa.table({"x": as_lists(x[first.astype(int)] - x[second.astype(int)])})
+
+
+def pairs_of(learned: DataFrame, bad: int, good: int) -> DataFrame:
+    """Feature differences of pairs in which every labelled document takes part. Groups stay small however rare a class is."""
+    few, many = sorted((bad, good))
+    groups = max(1, few // FEW)
+    slices = -(-many // (groups * MANY))
+    one, every = F.array(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(slices))), F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))
+    dealt = learned.withColumn("place", F.xxhash64("id")).select(
+        "x", "good", "place", F.pmod("place", F.lit(groups)).alias("dealt"), F.explode(F.when(F.col("good") == F.lit(good <= bad), every).otherwise(one)).alias("slice"))
+    opponents = max(OPPONENTS, -(-PAIRS // many))
+    return dealt.groupBy("dealt", "slice").applyInArrow(lambda group: meet(group, opponents), "x array<double>")
+
+
 class Ranking:
     """Weights of the features, and the map from strengths to scores."""
 
-    def __init__(self, x: np.ndarray, good: np.ndarray):
-        self.mean, self.scale = (x.mean(0), x.std(0) + 1e-6) if len(x) else (0.0, 1.0)
-        self.fitted = bool(good.any() and not good.all())
+    def __init__(self, learned: DataFrame):
+        counts = {row["good"]: row["count"] for row in learned.groupBy("good").count().collect()}
+        self.fitted = len(counts) == 2
         if not self.fitted:
             return
-        x = (x - self.mean) / self.scale
-        draw = np.random.Generator(np.random.PCG64(1))
-        pairs = x[draw.choice(np.flatnonzero(good), PAIRS)] - x[draw.choice(np.flatnonzero(~good), PAIRS)]
-        self.weights = np.zeros(x.shape[1])
-        for _ in range(25):  # Newton steps on the logistic loss
-            lost = 1 / (1 + np.exp(np.clip(pairs @ self.weights, -30, 30)))
-            slope = pairs.T @ lost / PAIRS - 1e-3 * self.weights
-            bend = (pairs * (lost * (1 - lost))[:, None]).T @ pairs / PAIRS + 1e-3 * np.eye(x.shape[1])
-            self.weights += np.linalg.solve(bend, slope)
-        self.cut = np.quantile(x @ self.weights, 1 - good.mean())
+        n = sum(counts.values())
+        sums, squares = total(learned, lambda x: np.stack([x.sum(0), (x * x).sum(0)]).ravel()).reshape(2, -1) / n
+        scale = np.sqrt(np.maximum(squares - sums * sums, 0)) + 1e-6
+        pairs = stored(pairs_of(learned, counts[False], counts[True]))
+        size, weights = len(scale), np.zeros(len(scale))
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
+        def lean(x: np.ndarray) -> np.ndarray:
+            x = x / scale
+            lost = 1 / (1 + np.exp(np.clip(x @ weights, -30, 30)))
+            return np.concatenate([[len(x)], x.T @ lost, ((x * (lost * (1 - lost))[:, None]).T @ x).ravel()])
+
+        for _ in range(25):  # Newton steps on the logistic loss
+            sums = total(pairs, lean)
+            slope = sums[1:size + 1] / sums[0] - 1e-3 * weights
+            step = np.linalg.solve(sums[size + 1:].reshape(size, size) / sums[0] + 1e-3 * np.eye(size), slope)
+            weights = weights + step
+            if np.abs(step).max() < 1e-6:
+                break
+        self.weights, self.cut = weights / scale, 0.0
+        strengths = map_texts(learned.select("x"), lambda batch: pa.RecordBatch.from_arrays([pa.array(self.strengths(batch.column(0)))], ["strength"]), "strength double")
+        self.cut = strengths.agg(F.percentile_approx("strength", counts[False] / n, 100_000)).first()[0]
+
+    def strengths(self, x: pa.Array) -> np.ndarray:
+        return as_matrix(x) @ self.weights
+
+    def scores(self, x: pa.Array) -> np.ndarray:
         if not self.fitted:
             return np.full(len(x), 0.5)
-        strength = ((x - self.mean) / self.scale) @ self.weights - self.cut
-        return 1 / (1 + np.exp(-np.clip(strength, -500, 500)) * (1 - THRESHOLD) / THRESHOLD)
+        return 1 / (1 + np.exp(-np.clip(self.strengths(x) - self.cut, -500, 500)) * (1 - THRESHOLD) / THRESHOLD)
 
 
 def rank_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
     """Score of every document: id, score, predicted (1 from the threshold on). `labels` has the ids and labels to learn from."""
     kind = docs.schema[id].dataType.simpleString()
-    chosen = labels.select(F.col(id).alias("labelled"), F.col(label).cast("int").alias("label")).where("labelled is not null and label is not null")
-    chosen = F.broadcast(chosen.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(SAMPLE))
+    chosen = labels.select(F.col(id).alias("labelled"), (F.col(label).cast("int") > 0).alias("good")).where("labelled is not null and good is not null")
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        x = np.concatenate([features(block) for block in blocks(batch.column(0))])
-        return pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64())), batch.column(1)], ["x", "label"])
+        x = np.concatenate([features(block) for block in blocks(batch.column(1))])
+        return pa.RecordBatch.from_arrays([batch.column(0), as_lists(x)], ["id", "x"])
 
-    sample = map_texts(docs.join(chosen, F.col(id) == F.col("labelled")).select(text, "label"), describe, "x array<double>, label int").toArrow()
-    x = np.array(sample.column("x").to_pylist(), float)
-    ranking = Ranking(x, sample.column("label").to_numpy() > 0)
+    described = stored(map_texts(docs.select(F.col(id).alias("id"), text), describe, f"id {kind}, x array<double>"))
+    ranking = Ranking(stored(described.join(chosen, F.col("id") == F.col("labelled")).select("id", "good", "x")))
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = np.concatenate([ranking.scores(features(block)) for block in blocks(batch.column(1))])
+        scores = ranking.scores(batch.column(1))
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))], [id, "score", "predicted"])
 
-    return map_texts(docs.select(id, text), judge, f"`{id}` {kind}, score double, predicted int")
+    return map_texts(described, judge, f"`{id}` {kind}, score double, predicted int")
