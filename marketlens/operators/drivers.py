@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.metrics import MONEY_SCALE, money_units
+from marketlens.session import reliable_checkpoint
 
 FUNNEL_DRIVERS = ("geo", "device", "user_type", "seller_type", "dealer_tier")
 LISTING_DRIVERS = ("make", "vehicle_age_years", "is_featured", "photo_bucket", "price_position_bucket")
@@ -66,9 +67,10 @@ def change_drivers(mart: DataFrame, measures: Sequence[str], dimensions: Sequenc
     """
     dated = mart.where("month_key is not null")
     money = {name for name in measures if name.endswith("_eur")}
-    sums = _by_value(dated, dimensions, ["month_key"], {name: money_units(name) if name in money else F.col(name) for name in measures})
+    # Stored, so that the mart is computed once for the sums and the calendar.
+    sums = reliable_checkpoint(_by_value(dated, dimensions, ["month_key"], {name: money_units(name) if name in money else F.col(name) for name in measures}))
     # The calendar is short: its months fit into one value, which every segment is laid out over.
-    months = dated.select(F.sort_array(F.collect_set("month_key"))).scalar()
+    months = sums.select(F.sort_array(F.collect_set("month_key"))).scalar()
     amounts = F.map_from_entries(F.collect_list(F.struct("month_key", F.struct(*measures))))
     segments = sums.groupBy("dimension", "segment").agg(amounts.alias("cells")).withColumn("months", months)
 
