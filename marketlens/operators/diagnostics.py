@@ -223,11 +223,12 @@ def _grid(df: DataFrame, month_col: str, col_key: str, measure: str) -> DataFram
 
     The month list (bounded by the calendar span) is gathered by a scalar subquery
     and exploded onto each distinct value, which stays distributed, so no cross
-    join is planned and no data-sized list passes through one place.
+    join is planned and no data-sized list passes through one place. The sums are
+    stored first, so that the mart is computed once, however often the grid is read.
     """
-    cells = df.groupBy(month_col, col_key).agg(F.sum(measure).alias(measure))
-    months = df.select(F.sort_array(F.collect_set(month_col))).scalar()
-    values = df.select(col_key).distinct()
+    cells = reliable_checkpoint(df.groupBy(month_col, col_key).agg(F.sum(measure).alias(measure)))
+    months = cells.select(F.sort_array(F.collect_set(month_col))).scalar()
+    values = cells.select(col_key).distinct()
     grid = values.select(F.explode(months).alias(month_col), col_key)
     return grid.join(cells, [month_col, col_key], "left").withColumn(
         measure, F.coalesce(F.col(measure), F.lit(0)))
