@@ -2,7 +2,7 @@
 
 The three event feeds are read as file streams; users, listings and dealers are
 static. Each micro-batch is reduced to funnel cell counts by the batch operator's
-own plan (pre-aggregation before every dimension join) and folded into stored
+own plan and folded into stored
 cell totals that include cells without searches, so a contact or sale that
 arrives before its cell's first search counts once that search arrives. The
 mart is the stored totals with the funnel's anchoring and NULL-key rules.

@@ -114,6 +114,12 @@ def test_funnel_shuffles_events_once_before_users_are_joined(spark, sf0001, no_b
     assert events[joined:].count("Exchange") == 1 and "HashAggregate" not in events[joined:]
 
 
+def test_funnel_aggregates_by_cell_only(spark, sf0001, no_broadcasts):
+    """Groups by listing would fill a task's memory in proportion to the events it reads."""
+    aggregates = [line for line in physical(jobs.agg_funnel_month(spark, sf0001)).split("\n") if "HashAggregate" in line]
+    assert aggregates and not [line for line in aggregates if re.search(r"keys=\[[^\]]*(listing_id|user_id)", line)]
+
+
 def test_key_uniqueness_shuffles_no_text(spark, sf0001, no_broadcasts):
     plan = physical(jobs.key_uniqueness(spark, sf0001))
     assert "Join" not in plan and "Exchange" in plan

@@ -1,7 +1,6 @@
 """Marts stay exact when one user and one listing hold a third of all events, with
 adaptive skew handling at very low thresholds and with it off (rows are made up for
-the test). Pre-aggregation already reduces the hot user to one row per month and
-listing before any join, so the joins see little skew either way."""
+the test)."""
 
 import datetime as dt
 
