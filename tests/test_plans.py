@@ -1,6 +1,7 @@
 """Plan shape and invariants that matter on large inputs."""
 
 import inspect
+import os
 import re
 
 import pytest
@@ -53,6 +54,15 @@ def test_scope_filters_reach_a_stored_mart(spark, sf0001, scratch):
     assert pushed and "geo" in pushed[0]
 
 
+def test_stored_tables_are_compressed_well(spark, scratch):
+    store = TableStore(spark, scratch)
+    written = store.write(spark.range(10), "plain", "v1")
+    checked = store.write_checked(spark.range(10), "checked", "v1", accept=lambda: True)
+    for path in (written, checked):
+        parts = [name for name in os.listdir(path) if name.startswith("part-")]
+        assert parts and all(name.endswith(".zstd.parquet") for name in parts)
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     raw = jobs.raw_feeds(spark, sf0001)
     from marketlens.operators.reporting import reporting_layer
