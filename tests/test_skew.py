@@ -56,3 +56,8 @@ def test_funnel_exact_under_skew_splitting(spark):
     plain_rows, _ = funnel_rows(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"})
     assert split_rows == plain_rows
     assert sum(r[6] for r in split_rows) == 3000
+
+
+def test_funnel_does_not_sort_its_events(spark):
+    _, plan = funnel_rows(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    assert "ShuffledHashJoin [user_id" in plan and "ShuffledHashJoin [listing_id" in plan
