@@ -1,6 +1,7 @@
 """Files, stored tables, snapshots, archives and streams on small hand-built inputs
 (all rows and files are made up for the tests)."""
 
+import gzip
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.plans import archive, snapshot
 from marketlens.plans.tables import TableStore
 from marketlens.sources import csv_feeds, exports
+from marketlens.sources.csv_options import CSV_READ_OPTIONS
 from marketlens.streaming import funnel as funnel_stream
 from marketlens.streaming import incremental, ingest
 from tests.feeds import frame
@@ -120,6 +122,17 @@ def test_archive_serves_last_good_export(spark, scratch):
     assert (served["b"].served_run_id, served["b"].latest_run_id, served["b"].delayed, served["b"].rows) == (1, 2, True, 2)
 
 
+def test_archived_exports_are_compressed_csv(spark, scratch):
+    table = spark.createDataFrame([("007", ""), (None, "a,b")], "k string, v string")
+    archive.archive_exports(spark, {"t": table, "none": table.limit(0)}, scratch, 1)
+    files = sorted(n for n in os.listdir(f"{scratch}/run_id=1") if n[0] not in "._")
+    assert files == ["none.csv.gz", "t.csv.gz"]
+    back = {n: spark.read.schema(table.schema).options(**CSV_READ_OPTIONS).csv(f"{scratch}/run_id=1/{n}") for n in files}
+    assert sorted(map(tuple, back["t.csv.gz"].collect()), key=str) == [("007", ""), (None, "a,b")]
+    with gzip.open(f"{scratch}/run_id=1/none.csv.gz", "rt") as f:
+        assert f.read() == "k,v\n"
+
+
 def test_fold_sums_is_idempotent_per_batch(spark, scratch):
     store = TableStore(spark, scratch)
     delta = spark.createDataFrame([("a", 1), (None, 2)], "k string, n long")
