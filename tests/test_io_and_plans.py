@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import jobs
 from marketlens.plans import archive, snapshot
 from marketlens.plans.tables import TableStore
 from marketlens.sources import csv_feeds, exports
@@ -133,6 +134,17 @@ def test_archived_exports_are_compressed_csv(spark, scratch):
         assert f.read() == "k,v\n"
 
 
+def test_export_computes_the_funnel_once(spark, sf0001, scratch, monkeypatch):
+    plans = {}
+
+    def planned(_, tables, folder):
+        plans.update({name: tables[name]._jdf.queryExecution().executedPlan().toString() for name in ("agg_funnel_month", "kpi_growth_drivers_month")})
+
+    monkeypatch.setattr(jobs.exports, "gold_export", planned)
+    jobs.export_reporting_tables(spark, sf0001, scratch)
+    assert all("InMemoryTableScan" in plan for plan in plans.values())
+
+
 def test_fold_sums_is_idempotent_per_batch(spark, scratch):
     store = TableStore(spark, scratch)
     delta = spark.createDataFrame([("a", 1), (None, 2)], "k string, n long")
